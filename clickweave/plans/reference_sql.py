@@ -1,0 +1,21 @@
+"""DuckDB statements that state what a batch job returns, for testing.
+
+Each statement reads the tables as views named after them (click_events,
+click_topic, series_points, dash_requests) and returns the job's rows in
+the job's columns, in no particular order.
+"""
+
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def reference_sql(name: str) -> str:
+    with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
+        return fh.read()
+
+
+def reference_names() -> list[str]:
+    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
