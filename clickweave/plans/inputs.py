@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.session import read_table
 from clickweave.sources.clicks import clean_click_events
 from clickweave.sources.requests import decode_requests
-from clickweave.sources.topic import read_clicks
+from clickweave.sources.topic import decoded_records, read_clicks
 
 
 def valid_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,15 @@ def topic_records(spark: SparkSession, data_dir: str, topic: str | None = None)
     return read_clicks(records) if topic is None else read_clicks(records, topic)
 
 
+def decoded_topic(spark: SparkSession, data_dir: str, topic: str | None = None,
+                  with_raw: bool = False) -> DataFrame:
+    """Records of the click topic decoded, each record once."""
+    records = read_table(spark, data_dir, "click_topic")
+    if topic is None:
+        return decoded_records(records, with_raw=with_raw)
+    return decoded_records(records, topic, with_raw=with_raw)
+
+
 def series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "series_points")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from clickweave.model import ADD_CREDIT, BUTTON_VIEW, CLICK_COLUMNS, DEFAULT_TOPIC
 from clickweave.operators import alerts, counters, selection
 from clickweave.operators.ordering import out_of_order_events as find_out_of_order
-from clickweave.plans.inputs import topic_records
+from clickweave.plans.inputs import decoded_topic, topic_records
 from clickweave.session import new_work_path
 from clickweave.sources import topic as topic_source
 
@@ -31,36 +31,32 @@ def read_clicks(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC)
 
 def decode_clicks(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Each record decoded to a click, or flagged with the first failed check."""
-    return topic_source.decode_clicks(topic_records(spark, data_dir, topic))
+    return decoded_topic(spark, data_dir, topic).select(*topic_source.DECODED_COLUMNS)
 
 
 def dedupe_click_events(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Valid decoded clicks with producer retries collapsed to the first seq."""
-    decoded = topic_source.decode_clicks(topic_records(spark, data_dir, topic))
-    return topic_source.dedupe_click_events(topic_source.valid_clicks(decoded))
+    return topic_source.dedupe_click_events(topic_source.valid_clicks(decoded_topic(spark, data_dir, topic)))
 
 
 def out_of_order_events(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Valid records whose time falls behind an earlier record of their partition."""
-    decoded = topic_source.decode_clicks(topic_records(spark, data_dir, topic), keep=["partition", "offset"])
-    return find_out_of_order(decoded.where(F.col("error").isNull()))
+    return find_out_of_order(decoded_topic(spark, data_dir, topic).where(F.col("error").isNull()))
 
 
-def ingest(records: DataFrame, out_dir: str) -> str:
-    """Decodes records once and writes clean clicks and the quarantine.
+def ingest(decoded: DataFrame, out_dir: str) -> str:
+    """Writes decoded records as clean clicks and the quarantine, in one pass.
 
-    Both go out in one pass as one table partitioned by outcome (clean or
-    quarantine). The write overwrites, so running it again on the same input
-    leaves the same table.
+    ``decoded`` comes from decoded_records with the raw payload text. Both
+    outputs go to one table partitioned by outcome (clean or quarantine). The
+    write overwrites, so running it again on the same input leaves the same
+    table.
     """
-    fields = topic_source.decode_payload(F.col("value"))
-    ok = fields["error"].isNull()
-    landed = records.select(
-        "seq", fields["user_id"].alias("user_id"), fields["kind"].alias("kind"),
-        fields["elem"].alias("elem"), fields["ts_ms"].alias("ts_ms"),
+    ok = F.col("error").isNull()
+    landed = decoded.select(
+        "seq", "user_id", "kind", "elem", "ts_ms",
         F.when(~ok, F.col("partition")).alias("partition"), F.when(~ok, F.col("offset")).alias("offset"),
-        fields["error"].alias("error"), F.when(~ok, F.make_valid_utf8("value")).alias("raw"),
-        F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias(OUTCOME))
+        "error", "raw", F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias(OUTCOME))
     landed.write.mode("overwrite").partitionBy(OUTCOME).parquet(out_dir)
     return out_dir
 
@@ -74,19 +70,19 @@ def read_landed(spark: SparkSession, out_dir: str, outcome: str) -> DataFrame:
 def ingest_click_topic(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                        out_dir: str | None = None) -> DataFrame:
     """Lands the topic as a clean click table plus a quarantine; returns the clean rows."""
-    out_dir = ingest(topic_records(spark, data_dir, topic), out_dir or new_work_path(spark, "ingest"))
+    out_dir = ingest(decoded_topic(spark, data_dir, topic, with_raw=True), out_dir or new_work_path(spark, "ingest"))
     return read_landed(spark, out_dir, "clean")
 
 
 def quarantine_bad_clicks(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                           out_dir: str | None = None) -> DataFrame:
     """Lands the topic and returns the quarantine: failed records, reason and payload."""
-    out_dir = ingest(topic_records(spark, data_dir, topic), out_dir or new_work_path(spark, "ingest"))
+    out_dir = ingest(decoded_topic(spark, data_dir, topic, with_raw=True), out_dir or new_work_path(spark, "ingest"))
     return read_landed(spark, out_dir, "quarantine")
 
 
 def landed_clicks(spark: SparkSession, data_dir: str, topic: str, work: str) -> DataFrame:
-    return read_landed(spark, ingest(topic_records(spark, data_dir, topic), os.path.join(work, "ingest")), "clean")
+    return read_landed(spark, ingest(decoded_topic(spark, data_dir, topic, with_raw=True), os.path.join(work, "ingest")), "clean")
 
 
 def sql_button_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,

@@ -30,68 +30,82 @@ def select_topic(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
 def read_clicks(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Each record of the topic once, with its seq.
 
-    Rows equal in (topic, partition, offset) are copies of one record. The
-    topic filter is pushed to the scan; the dedupe shuffles on (partition,
-    offset), which spreads evenly whatever the payloads hold.
+    Rows equal in (topic, partition, offset) are whole copies of one record,
+    so a distinct over all columns keeps one; it runs as a hash aggregate
+    with a map-side pre-aggregation. The topic filter reaches the scan.
     """
-    return select_topic(records, topic).dropDuplicates(["partition", "offset"])
+    return select_topic(records, topic).distinct()
 
 
 def _json_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
-def decode_payload(value: Column) -> dict[str, Column]:
-    """Typed fields and the first failed check of one payload."""
-    text = value.cast("string")
-    v = F.try_parse_json(text)
-    user_id = F.try_variant_get(v, "$.user_id", "string")
-    kind = F.try_variant_get(v, "$.kind", "string")
-    elem = F.try_variant_get(v, "$.elem", "string")
-    ts_ms = F.try_variant_get(v, "$.ts_ms", "bigint")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    kind_ok = F.coalesce((_json_type(v, "$.kind") == "STRING") & kind.isin(*KINDS), F.lit(False))
-    elem_ok = (kind != BUTTON) | F.coalesce(
-        (_json_type(v, "$.elem") == "STRING") & elem.isin(*ELEMENTS), F.lit(False))
-    error = (F.when(value.isNull(), F.lit("null_value"))
-              .when(~F.is_valid_utf8(value) | ~is_object, F.lit("bad_json"))
-              .when(~(F.coalesce(_json_type(v, "$.user_id") == "STRING", F.lit(False))
-                      & is_uuid_text(user_id)), F.lit("bad_user_id"))
+def decode_payloads(records: DataFrame, keep: list[str]) -> DataFrame:
+    """Typed click fields and the first failed check of each record's payload.
+
+    Returns ``keep`` plus user_id, kind, elem, ts_ms and error. Error codes,
+    first failed check wins: null_value, bad_json, bad_user_id, bad_kind,
+    bad_elem, bad_ts. Case matters for kind and elem, not for user_id.
+
+    The payload is parsed once into a VARIANT column; the checks then read
+    fields and JSON types from it. Staging the parse in its own projection
+    keeps the optimizer from inlining it into every check.
+    """
+    parsed = records.select(*keep, F.col("value").isNull().alias("_null"),
+                            F.coalesce(F.is_valid_utf8("value"), F.lit(False)).alias("_utf8"),
+                            F.try_parse_json(F.col("value").cast("string")).alias("_v"))
+    v = F.col("_v")
+    typed = parsed.select(
+        *keep, "_null", "_utf8",
+        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("_obj"),
+        _json_type(v, "$.user_id").alias("_user_t"), F.try_variant_get(v, "$.user_id", "string").alias("_user"),
+        _json_type(v, "$.kind").alias("_kind_t"), F.try_variant_get(v, "$.kind", "string").alias("_kind"),
+        _json_type(v, "$.elem").alias("_elem_t"), F.try_variant_get(v, "$.elem", "string").alias("_elem"),
+        _json_type(v, "$.ts_ms").alias("_ts_t"), F.try_variant_get(v, "$.ts_ms", "bigint").alias("_ts"))
+    kind = F.col("_kind")
+    kind_ok = F.coalesce((F.col("_kind_t") == "STRING") & kind.isin(*KINDS), F.lit(False))
+    elem_ok = (kind != BUTTON) | F.coalesce((F.col("_elem_t") == "STRING") & F.col("_elem").isin(*ELEMENTS),
+                                            F.lit(False))
+    user_ok = F.coalesce(F.col("_user_t") == "STRING", F.lit(False)) & is_uuid_text(F.col("_user"))
+    error = (F.when(F.col("_null"), F.lit("null_value"))
+              .when(~F.col("_utf8") | ~F.col("_obj"), F.lit("bad_json"))
+              .when(~user_ok, F.lit("bad_user_id"))
               .when(~kind_ok, F.lit("bad_kind"))
               .when(~elem_ok, F.lit("bad_elem"))
-              .when(~F.coalesce(_json_type(v, "$.ts_ms") == "BIGINT", F.lit(False)), F.lit("bad_ts")))
-    ok = error.isNull()
-    return {
-        "user_id": F.when(ok, F.lower(user_id)),
-        "kind": F.when(ok, kind),
-        "elem": F.when(ok & (kind == BUTTON), elem),
-        "ts_ms": F.when(ok, ts_ms),
-        "error": error,
-    }
+              .when(~F.coalesce(F.col("_ts_t") == "BIGINT", F.lit(False)), F.lit("bad_ts")))
+    checked = typed.select(*keep, "_user", "_kind", "_elem", "_ts", error.alias("error"))
+    ok = F.col("error").isNull()
+    return checked.select(*keep, F.when(ok, F.lower("_user")).alias("user_id"), F.when(ok, kind).alias("kind"),
+                          F.when(ok & (kind == BUTTON), F.col("_elem")).alias("elem"),
+                          F.when(ok, F.col("_ts")).alias("ts_ms"), "error")
 
 
 def decode_clicks(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per record: typed click fields, or NULLs and an error code.
-
-    Error codes, first failed check wins: null_value, bad_json, bad_user_id,
-    bad_kind, bad_elem, bad_ts. Case matters for kind and elem, not user_id.
-    """
-    fields = decode_payload(F.col("value"))
-    extra = [c for c in (keep or []) if c not in fields]
-    return records.select("seq", *[F.col(c) for c in extra],
-                          *[fields[c].alias(c) for c in ("user_id", "kind", "elem", "ts_ms", "error")])
+    """One row per record: seq, any ``keep`` columns, then the typed click
+    fields (NULL when invalid) and the error code."""
+    return decode_payloads(records, ["seq", *[c for c in (keep or []) if c != "seq"]])
 
 
 def valid_clicks(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNull()).select("seq", "user_id", "kind", "elem", "ts_ms")
 
 
-def quarantine_rows(records: DataFrame) -> DataFrame:
-    """Records that fail decoding, with reason and the payload as text."""
-    fields = decode_payload(F.col("value"))
-    return (records.select("seq", "partition", "offset", fields["error"].alias("error"),
-                           F.make_valid_utf8("value").alias("raw"))
-                   .where(F.col("error").isNotNull()))
+def decoded_records(records: DataFrame, topic: str = DEFAULT_TOPIC, with_raw: bool = False) -> DataFrame:
+    """Each record of the topic decoded once: seq, partition, offset, click
+    fields and error, plus the payload text of failed records when asked.
+
+    Payloads are decoded where they are read and only the small typed row
+    is shuffled to drop repeated records; copies of a record decode alike,
+    so a plain distinct removes them with a hash aggregate.
+    """
+    selected = select_topic(records, topic)
+    keep = ["seq", "partition", "offset"] + (["value"] if with_raw else [])
+    decoded = decode_payloads(selected, keep)
+    if with_raw:
+        decoded = decoded.withColumn("raw", F.when(F.col("error").isNotNull(), F.make_valid_utf8("value"))) \
+                         .drop("value")
+    return decoded.distinct()
 
 
 def dedupe_click_events(clicks: DataFrame) -> DataFrame:
