@@ -12,10 +12,30 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
+# Streaming jobs whose final stored rows equal a batch job's rows.
+SAME_ROWS_AS = {
+    "stream_button_clicks": "filter_element",
+    "stream_running_counts": "running_counts",
+    "stream_series_history": "running_counts",
+    "stream_kind_totals": "kind_totals",
+    "read_live_state": "kind_totals",
+    "upsert_kind_totals": "kind_totals",
+    "stream_ingest_click_topic": "ingest_click_topic",
+    "stream_sql_button_job": "sql_button_job",
+    "stream_queryable_counter_job": "queryable_counter_job",
+    "stream_out_of_order_events": "out_of_order_events",
+    "stream_query_series": "state_server_query_job",
+}
+
+
 def reference_sql(name: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
+    with open(os.path.join(SQL_DIR, f"{SAME_ROWS_AS.get(name, name)}.sql")) as fh:
         return fh.read()
 
 
-def reference_names() -> list[str]:
+def batch_reference_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
+
+
+def reference_names() -> list[str]:
+    return sorted(batch_reference_names() + list(SAME_ROWS_AS))
