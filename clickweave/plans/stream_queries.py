@@ -16,6 +16,7 @@ from clickweave.operators.alerts import ALERT_COLUMNS
 from clickweave.operators.selection import BUTTON_COLUMNS, button_clicks, filter_element
 from clickweave.plans.inputs import series_points
 from clickweave.session import new_work_path
+from clickweave.sources.clicks import canonical_clicks
 from clickweave.sources.series import distinct_points
 from clickweave.streaming import alerts as stream_alerts
 from clickweave.streaming import counters as stream_counters
@@ -29,64 +30,74 @@ TOPIC_FILE = "click_topic.parquet"
 REQUESTS_FILE = "dash_requests.parquet"
 
 
-def _clicks(spark, data_dir, pattern):
-    return stream_ingest.valid_click_rows(click_file_stream(spark, data_dir, pattern))
+def _clicks(spark, data_dir, pattern, max_files=None):
+    return stream_ingest.valid_click_rows(click_file_stream(spark, data_dir, pattern, max_files))
 
 
-def _topic_clicks(spark, data_dir, pattern, topic):
-    return stream_ingest.valid_stream_clicks(stream_ingest.unique_records(topic_stream(spark, data_dir, pattern), topic))
+def _records(spark, data_dir, pattern, topic, max_files=None):
+    return stream_ingest.unique_records(topic_stream(spark, data_dir, pattern, max_files_per_trigger=max_files), topic)
+
+
+def _topic_clicks(spark, data_dir, pattern, topic, max_files=None):
+    return stream_ingest.valid_stream_clicks(_records(spark, data_dir, pattern, topic, max_files))
 
 
 def stream_button_clicks(spark: SparkSession, data_dir: str, work: str | None = None,
-                         pattern: str = CLICKS_FILE) -> DataFrame:
+                         pattern: str = CLICKS_FILE,
+        max_files: int | None = None) -> DataFrame:
     """AddCredit button clicks of a click-file stream, appended to a folder."""
     work = work or new_work_path(spark, "stream-button-clicks")
-    rows = filter_element(button_clicks(_clicks(spark, data_dir, pattern)))
+    rows = filter_element(button_clicks(_clicks(spark, data_dir, pattern, max_files)))
     run_to_end(rows.writeStream.format("parquet").option("path", sub(work, "out"))
                .option("checkpointLocation", sub(work, "checkpoint")))
     return spark.read.parquet(sub(work, "out")).select(*BUTTON_COLUMNS)
 
 
 def stream_encode_clicks(spark: SparkSession, data_dir: str, work: str | None = None,
-                         pattern: str = CLICKS_FILE) -> DataFrame:
+                         pattern: str = CLICKS_FILE,
+        max_files: int | None = None) -> DataFrame:
     """Valid clicks of a click-file stream written as topic records to a folder."""
     work = work or new_work_path(spark, "stream-encode-clicks")
-    rows = stream_ingest.encoded_records(_clicks(spark, data_dir, pattern))
+    rows = stream_ingest.encoded_records(_clicks(spark, data_dir, pattern, max_files))
     run_to_end(rows.writeStream.format("parquet").option("path", sub(work, "records"))
                .option("checkpointLocation", sub(work, "checkpoint")))
     return spark.read.parquet(sub(work, "records")).select("seq", "key", "value", "topic", "timestamp")
 
 
 def stream_running_counts(spark: SparkSession, data_dir: str, work: str | None = None,
-                          pattern: str = CLICKS_FILE) -> DataFrame:
+                          pattern: str = CLICKS_FILE,
+        max_files: int | None = None) -> DataFrame:
     """Running-count points of a click-file stream; counts carry across batches."""
     work = work or new_work_path(spark, "stream-running-counts")
-    stream_counters.run_counter_streams(lambda: _clicks(spark, data_dir, pattern), work)
+    stream_counters.run_counter_streams(lambda: _clicks(spark, data_dir, pattern, max_files), work)
     return stream_counters.read_history(spark, work)
 
 
 def stream_series_history(spark: SparkSession, data_dir: str, work: str | None = None,
-                          pattern: str = CLICKS_FILE) -> DataFrame:
+                          pattern: str = CLICKS_FILE,
+        max_files: int | None = None) -> DataFrame:
     """The stored history, laid out by key, after the points stream has run."""
     work = work or new_work_path(spark, "stream-series-history")
-    run_to_end(stream_counters.start_points_query(_clicks(spark, data_dir, pattern), work))
+    run_to_end(stream_counters.start_points_query(_clicks(spark, data_dir, pattern, max_files), work))
     return spark.read.parquet(sub(work, "history")).select(*stream_counters.POINT_COLUMNS)
 
 
 def stream_kind_totals(spark: SparkSession, data_dir: str, work: str | None = None,
-                       pattern: str = CLICKS_FILE) -> DataFrame:
+                       pattern: str = CLICKS_FILE,
+        max_files: int | None = None) -> DataFrame:
     """Totals per kind kept up to date per micro-batch; the final table."""
     work = work or new_work_path(spark, "stream-kind-totals")
-    run_to_end(stream_counters.start_totals_query(_clicks(spark, data_dir, pattern), work))
+    run_to_end(stream_counters.start_totals_query(_clicks(spark, data_dir, pattern, max_files), work))
     return stream_counters.read_totals(spark, work)
 
 
 def read_live_state(spark: SparkSession, data_dir: str, work: str | None = None,
-                    pattern: str = CLICKS_FILE) -> DataFrame:
+                    pattern: str = CLICKS_FILE,
+        max_files: int | None = None) -> DataFrame:
     """Runs the counter streams, then reads per-kind state from the stopped
     totals query's checkpoint alone."""
     work = work or new_work_path(spark, "read-live-state")
-    stream_counters.run_counter_streams(lambda: _clicks(spark, data_dir, pattern), work)
+    stream_counters.run_counter_streams(lambda: _clicks(spark, data_dir, pattern, max_files), work)
     return stream_counters.read_totals_state(spark, sub(work, "checkpoints", "totals"))
 
 
@@ -94,7 +105,6 @@ def upsert_kind_totals(spark: SparkSession, data_dir: str, work: str | None = No
                        pattern: str = CLICKS_FILE) -> DataFrame:
     """Merges the click files into a stored totals table; the files are merged
     a second time to show that a repeated merge changes nothing."""
-    from clickweave.sources.clicks import canonical_clicks
     work = work or new_work_path(spark, "upsert-kind-totals")
     clicks = canonical_clicks(spark.read.option("pathGlobFilter", pattern).parquet(data_dir))
     stream_counters.upsert_kind_totals(clicks, work)
@@ -102,18 +112,20 @@ def upsert_kind_totals(spark: SparkSession, data_dir: str, work: str | None = No
 
 
 def stream_short_session_alerts(spark: SparkSession, data_dir: str, work: str | None = None,
-                                pattern: str = CLICKS_FILE, delay: str = stream_alerts.DEFAULT_DELAY) -> DataFrame:
+                                pattern: str = CLICKS_FILE,
+        max_files: int | None = None, delay: str = stream_alerts.DEFAULT_DELAY) -> DataFrame:
     work = work or new_work_path(spark, "stream-short-sessions")
-    timed = stream_alerts.timed_clicks(_clicks(spark, data_dir, pattern), delay)
+    timed = stream_alerts.timed_clicks(_clicks(spark, data_dir, pattern, max_files), delay)
     run_to_end(stream_alerts.alert_sink(stream_alerts.short_session_stream(timed), sub(work, "out"),
                                         sub(work, "checkpoint")))
     return spark.read.parquet(sub(work, "out")).select(*ALERT_COLUMNS)
 
 
 def stream_credit_intent_alerts(spark: SparkSession, data_dir: str, work: str | None = None,
-                                pattern: str = CLICKS_FILE, delay: str = stream_alerts.DEFAULT_DELAY) -> DataFrame:
+                                pattern: str = CLICKS_FILE,
+        max_files: int | None = None, delay: str = stream_alerts.DEFAULT_DELAY) -> DataFrame:
     work = work or new_work_path(spark, "stream-credit-intents")
-    timed = stream_alerts.timed_clicks(_clicks(spark, data_dir, pattern), delay)
+    timed = stream_alerts.timed_clicks(_clicks(spark, data_dir, pattern, max_files), delay)
     run_to_end(stream_alerts.alert_sink(stream_alerts.credit_intent_stream(timed), sub(work, "out"),
                                         sub(work, "checkpoint")))
     return spark.read.parquet(sub(work, "out")).select(*ALERT_COLUMNS)
@@ -121,23 +133,25 @@ def stream_credit_intent_alerts(spark: SparkSession, data_dir: str, work: str |
 
 def stream_cep_alert_job(spark: SparkSession, data_dir: str, work: str | None = None,
                          pattern: str = TOPIC_FILE, topic: str = DEFAULT_TOPIC,
+        max_files: int | None = None,
                          delay: str = stream_alerts.DEFAULT_DELAY) -> DataFrame:
     """Both alert rules on the topic stream, one sink and checkpoint each."""
     work = work or new_work_path(spark, "stream-cep-alert-job")
     rules = {"short_session": stream_alerts.short_session_stream,
              "credit_intent": stream_alerts.credit_intent_stream}
     for name, rule in rules.items():
-        timed = stream_alerts.timed_clicks(_topic_clicks(spark, data_dir, pattern, topic), delay)
+        timed = stream_alerts.timed_clicks(_topic_clicks(spark, data_dir, pattern, topic, max_files), delay)
         run_to_end(stream_alerts.alert_sink(rule(timed), sub(work, "alerts", f"alert={name}"),
                                             sub(work, "checkpoints", name)))
     return spark.read.parquet(sub(work, "alerts")).select("alert", *ALERT_COLUMNS)
 
 
 def stream_ingest_click_topic(spark: SparkSession, data_dir: str, work: str | None = None,
-                              pattern: str = TOPIC_FILE, topic: str = DEFAULT_TOPIC) -> DataFrame:
+                              pattern: str = TOPIC_FILE, topic: str = DEFAULT_TOPIC,
+        max_files: int | None = None) -> DataFrame:
     """Topic stream landed as clean clicks plus quarantine; returns clean rows."""
     work = work or new_work_path(spark, "stream-ingest")
-    records = stream_ingest.unique_records(topic_stream(spark, data_dir, pattern), topic)
+    records = _records(spark, data_dir, pattern, topic, max_files)
     run_to_end(records.writeStream.foreachBatch(stream_ingest.landing_writer(sub(work, "landed")))
                .option("checkpointLocation", sub(work, "checkpoint")))
     landed = spark.read.parquet(sub(work, "landed"))
@@ -145,31 +159,34 @@ def stream_ingest_click_topic(spark: SparkSession, data_dir: str, work: str | No
 
 
 def stream_sql_button_job(spark: SparkSession, data_dir: str, work: str | None = None,
-                          pattern: str = TOPIC_FILE, topic: str = DEFAULT_TOPIC) -> DataFrame:
+                          pattern: str = TOPIC_FILE, topic: str = DEFAULT_TOPIC,
+        max_files: int | None = None) -> DataFrame:
     """AddCredit clicks of the topic stream by expression and by SQL, two sinks."""
     work = work or new_work_path(spark, "stream-sql-button-job")
     for name in ("expression", "sql"):
-        branch = stream_ingest.button_branches(_topic_clicks(spark, data_dir, pattern, topic))[name]
+        branch = stream_ingest.button_branches(_topic_clicks(spark, data_dir, pattern, topic, max_files))[name]
         run_to_end(branch.writeStream.format("parquet").option("path", sub(work, "branches", f"branch={name}"))
                    .option("checkpointLocation", sub(work, "checkpoints", name)))
     return spark.read.parquet(sub(work, "branches")).select("branch", *BUTTON_COLUMNS)
 
 
 def stream_queryable_counter_job(spark: SparkSession, data_dir: str, work: str | None = None,
-                                 pattern: str = TOPIC_FILE, topic: str = DEFAULT_TOPIC) -> DataFrame:
+                                 pattern: str = TOPIC_FILE, topic: str = DEFAULT_TOPIC,
+        max_files: int | None = None) -> DataFrame:
     """Running counts of the topic stream appended to the history by key; the
     totals query keeps per-kind state readable after it stops."""
     work = work or new_work_path(spark, "stream-counter-job")
-    stream_counters.run_counter_streams(lambda: _topic_clicks(spark, data_dir, pattern, topic), work)
+    stream_counters.run_counter_streams(lambda: _topic_clicks(spark, data_dir, pattern, topic, max_files), work)
     return stream_counters.read_history(spark, work)
 
 
 def read_state_while_running(spark: SparkSession, data_dir: str, work: str | None = None,
-                             pattern: str = TOPIC_FILE, topic: str = DEFAULT_TOPIC) -> DataFrame:
+                             pattern: str = TOPIC_FILE, topic: str = DEFAULT_TOPIC,
+        max_files: int | None = None) -> DataFrame:
     """Starts the topic counter's totals query, reads its per-kind state from
     the checkpoint while it is still running, stores that reading, then stops."""
     work = work or new_work_path(spark, "read-state-while-running")
-    query = stream_counters.start_totals_query(_topic_clicks(spark, data_dir, pattern, topic), work) \
+    query = stream_counters.start_totals_query(_topic_clicks(spark, data_dir, pattern, topic, max_files), work) \
         .trigger(processingTime="1 second").start()
     try:
         query.processAllAvailable()
@@ -181,11 +198,12 @@ def read_state_while_running(spark: SparkSession, data_dir: str, work: str | Non
 
 
 def stream_out_of_order_events(spark: SparkSession, data_dir: str, work: str | None = None,
-                               pattern: str = TOPIC_FILE, topic: str = DEFAULT_TOPIC) -> DataFrame:
+                               pattern: str = TOPIC_FILE, topic: str = DEFAULT_TOPIC,
+        max_files: int | None = None) -> DataFrame:
     """Late records of the topic stream; each partition's largest time is kept
     per batch so it survives restarts."""
     work = work or new_work_path(spark, "stream-out-of-order")
-    records = stream_ingest.unique_records(topic_stream(spark, data_dir, pattern), topic)
+    records = _records(spark, data_dir, pattern, topic, max_files)
     run_to_end(records.writeStream
                .foreachBatch(stream_ingest.out_of_order_writer(sub(work, "late"), sub(work, "maxima")))
                .option("checkpointLocation", sub(work, "checkpoint")))
@@ -197,11 +215,12 @@ def stream_out_of_order_events(spark: SparkSession, data_dir: str, work: str | N
 
 
 def stream_query_series(spark: SparkSession, data_dir: str, work: str | None = None,
-                        pattern: str = REQUESTS_FILE) -> DataFrame:
+                        pattern: str = REQUESTS_FILE,
+        max_files: int | None = None) -> DataFrame:
     """Requests of a file stream answered once each against the stored series."""
     work = work or new_work_path(spark, "stream-query-series")
     points = distinct_points(series_points(spark, data_dir))
-    requests = stream_dashboard.unique_requests(request_file_stream(spark, data_dir, pattern))
+    requests = stream_dashboard.unique_requests(request_file_stream(spark, data_dir, pattern, max_files))
     run_to_end(requests.writeStream.foreachBatch(stream_dashboard.response_writer(points, sub(work, "responses")))
                .option("checkpointLocation", sub(work, "checkpoint")))
     return read_batches(spark, sub(work, "responses"), stream_dashboard.RESPONSE_COLUMNS)
