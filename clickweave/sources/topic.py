@@ -132,3 +132,16 @@ def encode_clicks(clicks: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
         payload.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.timestamp_millis("ts_ms").alias("timestamp"))
+
+
+def write_records(records: DataFrame, path: str | None = None, kafka_options: dict | None = None,
+                  mode: str = "append") -> None:
+    """Writes topic records to Kafka (bootstrap servers, topic, ...) or to a
+    Parquet folder of Kafka-shaped rows."""
+    if kafka_options:
+        writer = records.select("key", "value", "topic").write.format("kafka")
+        for k, v in kafka_options.items():
+            writer = writer.option(k, v)
+        writer.save()
+    else:
+        records.write.mode(mode).parquet(path)
