@@ -72,7 +72,8 @@ def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def followed_by(spark: SparkSession, data_dir: str, first=patterns.ADD_CREDIT_STEP,
                 second=patterns.REQUEST_CARD_STEP, partition_by=("user_id",)) -> DataFrame:
     """Every (first step, later second step) pair per user; no time bound."""
-    return patterns.match_columns(patterns.followed_by(valid_clicks(spark, data_dir), first, second, partition_by))
+    clicks = valid_clicks(spark, data_dir, reuse=True)
+    return patterns.match_columns(patterns.followed_by(clicks, first, second, partition_by))
 
 
 def followed_by_within(spark: SparkSession, data_dir: str, first=patterns.LOGIN_STEP,
@@ -109,19 +110,19 @@ def short_session_alerts_global(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def credit_intent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.credit_intent_alerts(valid_clicks(spark, data_dir))
+    return alerts.credit_intent_alerts(valid_clicks(spark, data_dir, reuse=True))
 
 
 def credit_intent_next(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.credit_intent_alerts(valid_clicks(spark, data_dir), selection="next")
+    return alerts.credit_intent_alerts(valid_clicks(spark, data_dir, reuse=True), selection="next")
 
 
 def credit_intent_alerts_global(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.credit_intent_alerts(valid_clicks(spark, data_dir), per_user=False)
+    return alerts.credit_intent_alerts(valid_clicks(spark, data_dir, reuse=True), per_user=False)
 
 
 def alert_counts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.alert_counts_by_user(valid_clicks(spark, data_dir))
+    return alerts.alert_counts_by_user(valid_clicks(spark, data_dir, reuse=True))
 
 
 def encode_clicks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.session import read_table
+from clickweave.session import cut_lineage, read_table
 from clickweave.sources.clicks import clean_click_events
 from clickweave.sources.requests import decode_requests
 from clickweave.sources.topic import decoded_records, read_clicks
 
 
-def valid_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid clicks of click_events, each seq once."""
-    return clean_click_events(read_table(spark, data_dir, "click_events"))
+def valid_clicks(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """Valid clicks of click_events, each seq once.
+
+    With ``reuse`` the clean rows are written once to the shared folder and
+    read from there, for plans that read them in several branches.
+    """
+    clicks = clean_click_events(read_table(spark, data_dir, "click_events"))
+    return cut_lineage(clicks, "valid-clicks") if reuse else clicks
 
 
 def topic_records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:

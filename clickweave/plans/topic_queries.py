@@ -16,7 +16,7 @@ from clickweave.model import ADD_CREDIT, BUTTON_VIEW, CLICK_COLUMNS, DEFAULT_TOP
 from clickweave.operators import alerts, counters, selection
 from clickweave.operators.ordering import out_of_order_events as find_out_of_order
 from clickweave.plans.inputs import decoded_topic, topic_records
-from clickweave.session import new_work_path
+from clickweave.session import cut_lineage, new_work_path
 from clickweave.sources import topic as topic_source
 
 QUARANTINE_COLUMNS = ["seq", "partition", "offset", "error", "raw"]
@@ -41,7 +41,9 @@ def dedupe_click_events(spark: SparkSession, data_dir: str, topic: str = DEFAULT
 
 def out_of_order_events(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Valid records whose time falls behind an earlier record of their partition."""
-    return find_out_of_order(decoded_topic(spark, data_dir, topic).where(F.col("error").isNull()))
+    valid = decoded_topic(spark, data_dir, topic).where(F.col("error").isNull())
+    # The running maximum reads its input twice; decode the payloads only once.
+    return find_out_of_order(cut_lineage(valid.select("seq", "partition", "offset", "ts_ms"), "decoded-times"))
 
 
 def ingest(decoded: DataFrame, out_dir: str) -> str:

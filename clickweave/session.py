@@ -58,3 +58,16 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """One Parquet table of a data folder, such as click_events."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def cut_lineage(df, name: str = "stage"):
+    """Writes df as Parquet to a new folder under the shared folder and
+    continues from those files.
+
+    Used where one expensive input feeds several branches of a plan: the
+    input is computed once, and a lost executor recomputes from the written
+    files rather than from the source.
+    """
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

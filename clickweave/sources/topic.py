@@ -49,25 +49,31 @@ def decode_payloads(records: DataFrame, keep: list[str]) -> DataFrame:
     bad_elem, bad_ts. Case matters for kind and elem, not for user_id.
 
     The payload is parsed once into a VARIANT column; the checks then read
-    fields and JSON types from it. Staging the parse in its own projection
-    keeps the optimizer from inlining it into every check.
+    fields and JSON types from it.
     """
+    text = F.col("value").cast("string")
     parsed = records.select(*keep, F.col("value").isNull().alias("_null"),
                             F.coalesce(F.is_valid_utf8("value"), F.lit(False)).alias("_utf8"),
-                            F.try_parse_json(F.col("value").cast("string")).alias("_v"))
+                            # A JSON text is an object exactly when it opens with a brace.
+                            F.coalesce(text.rlike(r"\A[ \t\n\r]*\{"), F.lit(False)).alias("_brace"),
+                            # Parsing through a one-element explode makes the parsed value
+                            # a generator output: filters on the decoded fields stop above
+                            # it instead of being pushed down with the parse inlined.
+                            F.explode(F.array(F.try_parse_json(text))).alias("_v"))
     v = F.col("_v")
+    # Non-string JSON values never read as a valid user id, kind or element
+    # (numbers, objects and arrays come out as their JSON text), so only the
+    # time needs its JSON type checked: a quoted or fractional number fails.
     typed = parsed.select(
-        *keep, "_null", "_utf8",
-        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("_obj"),
-        _json_type(v, "$.user_id").alias("_user_t"), F.try_variant_get(v, "$.user_id", "string").alias("_user"),
-        _json_type(v, "$.kind").alias("_kind_t"), F.try_variant_get(v, "$.kind", "string").alias("_kind"),
-        _json_type(v, "$.elem").alias("_elem_t"), F.try_variant_get(v, "$.elem", "string").alias("_elem"),
+        *keep, "_null", "_utf8", (F.col("_brace") & v.isNotNull()).alias("_obj"),
+        F.try_variant_get(v, "$.user_id", "string").alias("_user"),
+        F.try_variant_get(v, "$.kind", "string").alias("_kind"),
+        F.try_variant_get(v, "$.elem", "string").alias("_elem"),
         _json_type(v, "$.ts_ms").alias("_ts_t"), F.try_variant_get(v, "$.ts_ms", "bigint").alias("_ts"))
     kind = F.col("_kind")
-    kind_ok = F.coalesce((F.col("_kind_t") == "STRING") & kind.isin(*KINDS), F.lit(False))
-    elem_ok = (kind != BUTTON) | F.coalesce((F.col("_elem_t") == "STRING") & F.col("_elem").isin(*ELEMENTS),
-                                            F.lit(False))
-    user_ok = F.coalesce(F.col("_user_t") == "STRING", F.lit(False)) & is_uuid_text(F.col("_user"))
+    kind_ok = F.coalesce(kind.isin(*KINDS), F.lit(False))
+    elem_ok = (kind != BUTTON) | F.coalesce(F.col("_elem").isin(*ELEMENTS), F.lit(False))
+    user_ok = is_uuid_text(F.col("_user"))
     error = (F.when(F.col("_null"), F.lit("null_value"))
               .when(~F.col("_utf8") | ~F.col("_obj"), F.lit("bad_json"))
               .when(~user_ok, F.lit("bad_user_id"))
