@@ -105,3 +105,15 @@ def test_series_operations(spark):
     assert {r.value for r in series.series_with_value(pts, None).collect()} == {None}
     moved = series.series_with_key(pts, "k", 7).collect()
     assert {(r.key, r.value) for r in moved} == {("k", 7)} and len(moved) == 5
+
+
+def test_responses_without_broadcast(spark):
+    bodies = [dict(SAMPLE, targets=[{"refId": "A", "target": "login"}, {"refId": "B", "target": "logout"}]),
+              dict(SAMPLE, targets=[{"refId": "A", "target": "login"}]), dict(SAMPLE, targets=[])]
+    dec = decode_requests(requests(spark, bodies))
+    pts = golden_points(spark)
+    broadcast = {r.request_id: r.response for r in dashboard.encode_responses(dec, pts).collect()}
+    # No broadcast and a salt for every key: the shuffle path must give the same text.
+    salted = {r.request_id: r.response for r in
+              dashboard.encode_responses(dec, pts, rows_per_split=1, text_broadcast_bytes=0).collect()}
+    assert broadcast == salted and broadcast[2] == "[]"
