@@ -67,34 +67,47 @@ def _pair_select(a: str = "a", b: str = "b") -> list[Column]:
 def followed_by(clicks: DataFrame, first: Step = ADD_CREDIT_STEP, second: Step = REQUEST_CARD_STEP,
                 partition_by: list[str] | tuple = ("user_id",), within_ms: int | None = None,
                 selection: str = "all", block_ms: int = BLOCK_MS,
-                rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+                rows_per_split: int = ROWS_PER_SPLIT, drop_repeats: bool = False) -> DataFrame:
     """Pairs (a, b) of a first-step event a and a second-step event b after it.
 
     Returns flat columns a_seq, a_user_id, a_kind, a_elem, a_ts_ms and the same
     with prefix b_. ``selection="all"`` keeps every pair; ``"next"`` keeps, per
     first-step event, only the earliest second-step event after it (and, when
     bounded, only if that event is within the bound).
+
+    With ``drop_repeats`` the input may hold a click more than once (whole
+    copies of a row). A bounded pattern then drops the copies on the join's own
+    shuffle, instead of a separate dedupe shuffle before it; the other plans
+    drop them first.
     """
     partition_by = list(partition_by)
     if within_ms is not None and within_ms <= 0:
         raise ValueError("within_ms must be positive")
     if selection not in ("all", "next"):
         raise ValueError("selection is 'all' or 'next'")
+    if drop_repeats and within_ms is None:
+        clicks, drop_repeats = clicks.distinct(), False
     a = _side(clicks, first, "a", partition_by)
     b = _side(clicks, second, "b", partition_by)
     pkeys = [f"_p{i}" for i in range(len(partition_by))]
     if within_ms is not None:
-        return _bounded(a, b, pkeys, within_ms, selection)
+        return _bounded(a, b, pkeys, within_ms, selection, drop_repeats)
     if selection == "next":
         return _next_unbounded(a, b, pkeys, block_ms)
     return (salted_join(a, b, pkeys, condition=_follows(), split_hash=["a_seq"], rows_per_split=rows_per_split)
             .select(*_pair_select()))
 
 
-def _bounded(a: DataFrame, b: DataFrame, pkeys: list[str], within_ms: int, selection: str) -> DataFrame:
+def _bounded(a: DataFrame, b: DataFrame, pkeys: list[str], within_ms: int, selection: str,
+             drop_repeats: bool = False) -> DataFrame:
     a = a.withColumn("_k", floor_div(F.col("a_ts_ms"), within_ms))
     own = floor_div(F.col("b_ts_ms"), within_ms)
     b = b.withColumn("_k", F.explode(F.array(own, own - 1)))
+    if drop_repeats:
+        # Copies of a click share its join key, so after hashing on the key a
+        # distinct needs no shuffle of its own, and the join reuses the layout.
+        a = a.repartition(*pkeys, "_k").distinct()
+        b = b.repartition(*pkeys, "_k").distinct()
     cond = (F.col("a._k") == F.col("b._k")) & _follows() & \
         (F.col("b.b_ts_ms") - F.col("a.a_ts_ms") < F.lit(within_ms))
     for k in pkeys:

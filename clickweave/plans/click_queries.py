@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickweave.model import ADD_CREDIT, BUTTON, BUTTON_VIEW, LOGIN, LOGOUT, SHORT_SESSION_MS
 from clickweave.operators import alerts, counters, patterns, selection
-from clickweave.plans.inputs import valid_clicks
+from clickweave.plans.inputs import click_rows, valid_clicks
 from clickweave.session import new_work_path
 from clickweave.sources import clicks as click_source
 from clickweave.sources.topic import encode_clicks as encode
@@ -66,7 +66,7 @@ def kind_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One series point per click: running count and largest time so far per kind."""
-    return counters.running_counts(valid_clicks(spark, data_dir))
+    return counters.running_counts(click_rows(spark, data_dir), drop_repeats=True)
 
 
 def followed_by(spark: SparkSession, data_dir: str, first=patterns.ADD_CREDIT_STEP,
@@ -80,8 +80,8 @@ def followed_by_within(spark: SparkSession, data_dir: str, first=patterns.LOGIN_
                        second=patterns.LOGOUT_STEP, partition_by=("user_id",),
                        within_ms: int = SHORT_SESSION_MS) -> DataFrame:
     """Pairs per user whose gap is below within_ms (default login, logout, 5 s)."""
-    return patterns.match_columns(patterns.followed_by(valid_clicks(spark, data_dir), first, second,
-                                                       partition_by, within_ms=within_ms))
+    return patterns.match_columns(patterns.followed_by(click_rows(spark, data_dir), first, second,
+                                                       partition_by, within_ms=within_ms, drop_repeats=True))
 
 
 def followed_by_global(spark: SparkSession, data_dir: str, within_ms: int = SHORT_SESSION_MS) -> DataFrame:
@@ -92,21 +92,21 @@ def followed_by_global(spark: SparkSession, data_dir: str, within_ms: int = SHOR
 def select_matches(spark: SparkSession, data_dir: str, first_name: str = LOGIN,
                    second_name: str = LOGOUT) -> DataFrame:
     """Short-session matches with one struct column per named step."""
-    pairs = patterns.followed_by(valid_clicks(spark, data_dir), patterns.LOGIN_STEP, patterns.LOGOUT_STEP,
-                                 ["user_id"], within_ms=SHORT_SESSION_MS)
+    pairs = patterns.followed_by(click_rows(spark, data_dir), patterns.LOGIN_STEP, patterns.LOGOUT_STEP,
+                                 ["user_id"], within_ms=SHORT_SESSION_MS, drop_repeats=True)
     return patterns.select_matches(pairs, first_name, second_name)
 
 
 def short_session_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.short_session_alerts(valid_clicks(spark, data_dir))
+    return alerts.short_session_alerts(click_rows(spark, data_dir), drop_repeats=True)
 
 
 def short_session_next(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.short_session_alerts(valid_clicks(spark, data_dir), selection="next")
+    return alerts.short_session_alerts(click_rows(spark, data_dir), selection="next", drop_repeats=True)
 
 
 def short_session_alerts_global(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.short_session_alerts(valid_clicks(spark, data_dir), per_user=False)
+    return alerts.short_session_alerts(click_rows(spark, data_dir), per_user=False, drop_repeats=True)
 
 
 def credit_intent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

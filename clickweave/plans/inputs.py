@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.session import cut_lineage, read_table
-from clickweave.sources.clicks import clean_click_events
+from clickweave.sources.clicks import canonical_clicks, clean_click_events
 from clickweave.sources.requests import decode_requests
 from clickweave.sources.topic import decoded_records, read_clicks
 
@@ -20,6 +20,12 @@ def valid_clicks(spark: SparkSession, data_dir: str, reuse: bool = False) -> Dat
     return cut_lineage(clicks, "valid-clicks") if reuse else clicks
 
 
+def click_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid clicks of click_events in canonical form, repeated rows not yet
+    dropped; for operators that drop them on their own shuffle."""
+    return canonical_clicks(read_table(spark, data_dir, "click_events"))
+
+
 def topic_records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Records of the click topic, each once, with seq."""
     records = read_table(spark, data_dir, "click_topic")

@@ -46,3 +46,10 @@ def test_equal_times_are_in_order(spark):
     rows = spark.createDataFrame([(0, 0, 0, 5), (1, 0, 1, 5), (2, 0, 2, 4)],
                                  "seq long, partition int, offset long, ts_ms long")
     assert [r.seq for r in out_of_order_events(rows).collect()] == [2]
+
+
+def test_running_counts_drop_copies(spark):
+    from fixtures import GOLDEN
+    copies = clicks(spark, GOLDEN + [GOLDEN[1], GOLDEN[4], GOLDEN[4]])
+    got = counters.running_counts(copies, seq_block=2, drop_repeats=True)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, counters.running_counts(clicks(spark)).collect()))

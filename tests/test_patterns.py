@@ -112,3 +112,13 @@ def test_pair_counts_equal_brute_force(spark, seed):
 def test_bad_bound_rejected(spark):
     with pytest.raises(ValueError):
         patterns.followed_by(clicks(spark), LOGIN, LOGOUT, within_ms=0)
+
+
+def test_repeated_rows_dropped_on_the_join_shuffle(spark):
+    # Whole copies of some clicks, as a retried write leaves them.
+    df = spark.createDataFrame(GOLDEN + [GOLDEN[0], GOLDEN[5], GOLDEN[5], GOLDEN[11]], CLICK_SCHEMA)
+    for part in (["user_id"], []):
+        got = pairs(patterns.followed_by(df, LOGIN, LOGOUT, part, within_ms=5000, drop_repeats=True))
+        assert got == brute_pairs(GOLDEN, LOGIN, LOGOUT, bool(part), within=5000)
+        got = pairs(patterns.followed_by(df, ADD, CARD, part, drop_repeats=True))
+        assert got == brute_pairs(GOLDEN, ADD, CARD, bool(part))
