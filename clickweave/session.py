@@ -71,3 +71,17 @@ def cut_lineage(df, name: str = "stage"):
     path = new_work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread_to_cluster(df):
+    """df spread over at least the cluster's default parallelism.
+
+    A table stored in a few large row groups scans in a few tasks; before a
+    CPU-heavy step (such as parsing payloads) such an input is spread
+    round-robin over all cores. An input that already has enough scan splits,
+    as any large table does, is left as it is, with no shuffle.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df

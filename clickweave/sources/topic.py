@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clickweave.functions.checks import is_uuid_text
+from clickweave.session import spread_to_cluster
 from clickweave.model import BUTTON, DEFAULT_TOPIC, ELEMENTS, KINDS, SEQ_PARTITION_BOUND
 
 DECODED_COLUMNS = ["seq", "user_id", "kind", "elem", "ts_ms", "error"]
@@ -105,7 +106,7 @@ def decoded_records(records: DataFrame, topic: str = DEFAULT_TOPIC, with_raw: bo
     is shuffled to drop repeated records; copies of a record decode alike,
     so a plain distinct removes them with a hash aggregate.
     """
-    selected = select_topic(records, topic)
+    selected = spread_to_cluster(select_topic(records, topic))
     keep = ["seq", "partition", "offset"] + (["value"] if with_raw else [])
     decoded = decode_payloads(selected, keep)
     if with_raw:
