@@ -117,3 +117,19 @@ def test_responses_without_broadcast(spark):
     salted = {r.request_id: r.response for r in
               dashboard.encode_responses(dec, pts, rows_per_split=1, text_broadcast_bytes=0).collect()}
     assert broadcast == salted and broadcast[2] == "[]"
+
+
+def test_options_do_not_depend_on_salts(spark):
+    bodies = [SAMPLE, dict(SAMPLE, interval="0s", maxDataPoints=2), dict(SAMPLE, interval="1s", maxDataPoints=0),
+              dict(SAMPLE, range={"from": "1970-01-01T00:00:00Z"}, interval="2s", maxDataPoints=3)]
+    dec = decode_requests(requests(spark, bodies))
+    pts = golden_points(spark)
+    base = sorted(map(tuple, dashboard.query_series_with_options(dec, pts, salts=1).collect()))
+    for salts in (2, 64):
+        assert sorted(map(tuple, dashboard.query_series_with_options(dec, pts, salts=salts).collect())) == base
+    by_request = {}
+    for r in base:
+        by_request.setdefault(r[0], []).append((r[3], r[4]))
+    assert by_request[0] == [(6000, 3)]
+    assert sorted(by_request[1]) == [(5999, 2), (6000, 3)]
+    assert sorted(by_request[3]) == [(5999, 2), (6000, 3), (20000, 5)]
