@@ -35,8 +35,10 @@ LOGOUT_STEP: Step = (LOGOUT, None)
 ADD_CREDIT_STEP: Step = (BUTTON, ADD_CREDIT)
 REQUEST_CARD_STEP: Step = (BUTTON, REQUEST_CARD)
 
-# Width of the time blocks used by the next-match and pair-count plans.
-BLOCK_MS = 60_000
+# Width of the time blocks used by the next-match and pair-count plans. Ten
+# minutes keeps per-block windows large enough to run efficiently while a
+# very busy user still spreads over many blocks.
+BLOCK_MS = 600_000
 
 PAIR_COLUMNS = [f"{side}_{c}" for side in ("a", "b") for c in CLICK_COLUMNS]
 
