@@ -28,14 +28,14 @@ SAME_ROWS_AS = {
 }
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{SAME_ROWS_AS.get(name, name)}.sql")) as fh:
         return fh.read()
 
 
-def batch_reference_names() -> list[str]:
+def batch_expected_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 
-def reference_names() -> list[str]:
-    return sorted(batch_reference_names() + list(SAME_ROWS_AS))
+def expected_names() -> list[str]:
+    return sorted(batch_expected_names() + list(SAME_ROWS_AS))
