@@ -130,33 +130,36 @@ def _bounded(a: DataFrame, b: DataFrame, pkeys: list[str], within_ms: int, selec
 def _next_unbounded(a: DataFrame, b: DataFrame, pkeys: list[str], block_ms: int) -> DataFrame:
     a_struct = F.struct(*[F.col(f"a_{c}") for c in CLICK_COLUMNS])
     b_struct = F.struct(*[F.col(f"b_{c}") for c in CLICK_COLUMNS])
-    ev = (a.select(*pkeys, F.col("a_ts_ms").alias("_ts"), F.col("a_seq").alias("_seq"),
+    a_blk = floor_div(F.col("a_ts_ms"), block_ms)
+    b_blk = floor_div(F.col("b_ts_ms"), block_ms)
+    ev = (a.select(*pkeys, a_blk.alias("_blk"), F.col("a_ts_ms").alias("_ts"), F.col("a_seq").alias("_seq"),
                    a_struct.alias("_a"), F.lit(None).cast(_struct_type(b, "b")).alias("_b"))
-           .unionByName(b.select(*pkeys, F.col("b_ts_ms").alias("_ts"), F.col("b_seq").alias("_seq"),
-                                 F.lit(None).cast(_struct_type(a, "a")).alias("_a"), b_struct.alias("_b")))
-           .withColumn("_blk", floor_div(F.col("_ts"), block_ms)))
+           .unionByName(b.select(*pkeys, b_blk.alias("_blk"), F.col("b_ts_ms").alias("_ts"),
+                                 F.col("b_seq").alias("_seq"), F.lit(None).cast(_struct_type(a, "a")).alias("_a"),
+                                 b_struct.alias("_b"))))
+    # The next second-step event inside the block, scanning backwards in time.
     later = (Window.partitionBy(*pkeys, "_blk").orderBy(F.col("_ts").desc(), F.col("_seq").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
     scanned = ev.withColumn("_nb", F.last("_b", ignorenulls=True).over(later)).where(F.col("_a").isNotNull())
-    found = scanned.where(F.col("_nb").isNotNull()).select("_a", "_nb")
-    pending = scanned.where(F.col("_nb").isNull()).select(*pkeys, "_blk", "_a")
-    block_first = (b.withColumn("_blk", floor_div(F.col("b_ts_ms"), block_ms))
-                    .groupBy(*pkeys, "_blk")
+    # Per block holding first-step events: the earliest second-step event of
+    # any later block, from one row per non-empty block.
+    block_first = (b.groupBy(*pkeys, b_blk.alias("_blk"))
                     .agg(F.min(F.struct(F.col("b_ts_ms").alias("t"), F.col("b_seq").alias("s"),
                                         b_struct.alias("e"))).alias("_fb"))
-                    .select(*pkeys, "_blk", F.col("_fb.e").alias("_fb"), F.lit(0).alias("_pending")))
-    asks = pending.select(*pkeys, "_blk").distinct().select(
-        *pkeys, "_blk", F.lit(None).cast(_struct_type(b, "b")).alias("_fb"), F.lit(1).alias("_pending"))
-    after_block = (Window.partitionBy(*pkeys).orderBy(F.col("_blk").desc(), F.col("_pending").desc())
+                    .select(*pkeys, "_blk", F.col("_fb.e").alias("_fb"), F.lit(0).alias("_ask")))
+    asks = (a.select(*pkeys, a_blk.alias("_blk")).distinct()
+             .select(*pkeys, "_blk", F.lit(None).cast(_struct_type(b, "b")).alias("_fb"), F.lit(1).alias("_ask")))
+    after_block = (Window.partitionBy(*pkeys).orderBy(F.col("_blk").desc(), F.col("_ask").desc())
                    .rowsBetween(Window.unboundedPreceding, -1))
     answers = (block_first.unionByName(asks)
-               .withColumn("_nb", F.last("_fb", ignorenulls=True).over(after_block))
-               .where((F.col("_pending") == 1) & F.col("_nb").isNotNull())
-               .select(*pkeys, "_blk", "_nb"))
-    resolved = pending.join(answers, [*pkeys, "_blk"], "inner").select("_a", "_nb")
-    return (found.unionByName(resolved)
-                 .select(*[F.col(f"_a.a_{c}").alias(f"a_{c}") for c in CLICK_COLUMNS],
-                         *[F.col(f"_nb.b_{c}").alias(f"b_{c}") for c in CLICK_COLUMNS]))
+               .withColumn("_later", F.last("_fb", ignorenulls=True).over(after_block))
+               .where(F.col("_ask") == 1)
+               .select(*pkeys, "_blk", "_later"))
+    nb = F.coalesce(F.col("_nb"), F.col("_later"))
+    return (scanned.join(answers, [*pkeys, "_blk"], "left")
+                   .where(nb.isNotNull())
+                   .select(*[F.col(f"_a.a_{c}").alias(f"a_{c}") for c in CLICK_COLUMNS],
+                           *[nb.getField(f"b_{c}").alias(f"b_{c}") for c in CLICK_COLUMNS]))
 
 
 def _struct_type(side: DataFrame, prefix: str) -> T.StructType:
