@@ -6,11 +6,9 @@ buttons with a known element, a time, each seq once.
 
 from __future__ import annotations
 
-import os
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-from clickweave.model import ADD_CREDIT, BUTTON, BUTTON_VIEW, LOGIN, LOGOUT, SHORT_SESSION_MS
+from clickweave.model import ADD_CREDIT, BUTTON_VIEW, LOGIN, LOGOUT, SHORT_SESSION_MS
 from clickweave.operators import alerts, counters, patterns, selection
 from clickweave.plans.inputs import click_rows, valid_clicks
 from clickweave.session import new_work_path
