@@ -18,6 +18,7 @@ from clickweave.plans.inputs import series_points
 from clickweave.session import new_work_path
 from clickweave.sources.clicks import canonical_clicks
 from clickweave.sources.series import distinct_points
+from clickweave.sources.topic import select_topic
 from clickweave.streaming import alerts as stream_alerts
 from clickweave.streaming import counters as stream_counters
 from clickweave.streaming import dashboard as stream_dashboard
@@ -34,6 +35,12 @@ def _clicks(spark, data_dir, pattern, max_files=None):
     return stream_ingest.valid_click_rows(click_file_stream(spark, data_dir, pattern, max_files))
 
 
+def _canonical(spark, data_dir, pattern, max_files=None):
+    """Valid click rows with repeats kept; the alert streams drop them per join
+    side with state that the watermark evicts."""
+    return canonical_clicks(click_file_stream(spark, data_dir, pattern, max_files))
+
+
 def _records(spark, data_dir, pattern, topic, max_files=None):
     return stream_ingest.unique_records(topic_stream(spark, data_dir, pattern, max_files_per_trigger=max_files), topic)
 
@@ -115,7 +122,7 @@ def stream_short_session_alerts(spark: SparkSession, data_dir: str, work: str |
                                 pattern: str = CLICKS_FILE,
         max_files: int | None = None, delay: str = stream_alerts.DEFAULT_DELAY) -> DataFrame:
     work = work or new_work_path(spark, "stream-short-sessions")
-    timed = stream_alerts.timed_clicks(_clicks(spark, data_dir, pattern, max_files), delay)
+    timed = stream_alerts.timed_clicks(_canonical(spark, data_dir, pattern, max_files), delay)
     run_to_end(stream_alerts.alert_sink(stream_alerts.short_session_stream(timed), sub(work, "out"),
                                         sub(work, "checkpoint")))
     return spark.read.parquet(sub(work, "out")).select(*ALERT_COLUMNS)
@@ -125,7 +132,7 @@ def stream_credit_intent_alerts(spark: SparkSession, data_dir: str, work: str |
                                 pattern: str = CLICKS_FILE,
         max_files: int | None = None, delay: str = stream_alerts.DEFAULT_DELAY) -> DataFrame:
     work = work or new_work_path(spark, "stream-credit-intents")
-    timed = stream_alerts.timed_clicks(_clicks(spark, data_dir, pattern, max_files), delay)
+    timed = stream_alerts.timed_clicks(_canonical(spark, data_dir, pattern, max_files), delay)
     run_to_end(stream_alerts.alert_sink(stream_alerts.credit_intent_stream(timed), sub(work, "out"),
                                         sub(work, "checkpoint")))
     return spark.read.parquet(sub(work, "out")).select(*ALERT_COLUMNS)
@@ -140,7 +147,8 @@ def stream_cep_alert_job(spark: SparkSession, data_dir: str, work: str | None =
     rules = {"short_session": stream_alerts.short_session_stream,
              "credit_intent": stream_alerts.credit_intent_stream}
     for name, rule in rules.items():
-        timed = stream_alerts.timed_clicks(_topic_clicks(spark, data_dir, pattern, topic, max_files), delay)
+        records = select_topic(topic_stream(spark, data_dir, pattern, max_files_per_trigger=max_files), topic)
+        timed = stream_alerts.timed_clicks(stream_ingest.valid_stream_clicks(records), delay)
         run_to_end(stream_alerts.alert_sink(rule(timed), sub(work, "alerts", f"alert={name}"),
                                             sub(work, "checkpoints", name)))
     return spark.read.parquet(sub(work, "alerts")).select("alert", *ALERT_COLUMNS)

@@ -2,8 +2,9 @@
 
 Event time comes from ts_ms; the watermark trails the largest time seen by a
 small delay (1 ms by default, which keeps matches whose events tie in time
-across micro-batches). Repeated events are dropped with a dedupe keyed on
-(seq, event_time), so its state is evicted behind the watermark too.
+across micro-batches). Repeated events are dropped on each join side with a
+dedupe keyed on (seq, event_time), so its state is evicted behind the
+watermark too.
 
 * Short sessions: login and logout are joined on (user, 5 s bucket) with the
   time range ``login <= logout < login + 5 s``. The bucket key spreads a busy
@@ -29,18 +30,20 @@ DEFAULT_DELAY = "1 millisecond"
 
 
 def timed_clicks(clicks: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Valid clicks with event_time, a watermark and repeated events dropped."""
+    """Valid clicks with event_time and a watermark; repeats are dropped per
+    join side (see _side)."""
     return (clicks.withColumn("event_time", F.timestamp_millis("ts_ms"))
-                  .withWatermark("event_time", delay)
-                  .dropDuplicates(["seq", "event_time"]))
+                  .withWatermark("event_time", delay))
 
 
 def _side(clicks: DataFrame, kind: str, elem: str | None, prefix: str) -> DataFrame:
+    """One step's events, repeats dropped by (seq, event_time) so the dedupe
+    state holds only this step's events and is evicted behind the watermark."""
     cond = F.col("kind") == kind
     if elem is not None:
         cond = cond & (F.col("elem") == elem)
-    return clicks.where(cond).select(*[F.col(c).alias(f"{prefix}_{c}")
-                                       for c in ("seq", "user_id", "ts_ms", "event_time")])
+    return (clicks.where(cond).dropDuplicates(["seq", "event_time"])
+                  .select(*[F.col(c).alias(f"{prefix}_{c}") for c in ("seq", "user_id", "ts_ms", "event_time")]))
 
 
 def _follows() -> F.Column:

@@ -125,3 +125,26 @@ def test_topic_streams_across_restart(spark, folders):
     assert rows_of(clean, ["seq", "ts_ms"]) == [(0, 100), (1, 50), (1024, 300), (2048, 200), (2049, 60)]
     late = sq.stream_out_of_order_events(spark, src, work + "-o", pattern="click_topic-*.parquet")
     assert rows_of(late, ["seq", "max_before_ms", "behind_ms"]) == [(2048, 300, 100)]
+
+
+def test_short_session_state_shrinks_behind_the_watermark(spark, folders):
+    from clickweave.streaming import alerts as stream_alerts
+    from clickweave.streaming.sources import click_file_stream
+    from clickweave.sources.clicks import canonical_clicks
+    from clickweave.streaming.sinks import to_console
+    src, work = folders
+    logins = [(i, USERS["u1"], "login", None, 1000 + i) for i in range(20)]
+    write_clicks(src, "0", logins)
+    # A much later click moves event time, and so the watermark, far ahead.
+    write_clicks(src, "1", [(100, USERS["u2"], "logout", None, 10_000_000)])
+    write_clicks(src, "2", [(101, USERS["u2"], "login", None, 10_000_001)])
+    timed = stream_alerts.timed_clicks(canonical_clicks(click_file_stream(spark, src, "click_events-*.parquet", 1)))
+    query = to_console(stream_alerts.short_session_stream(timed)) \
+        .option("checkpointLocation", os.path.join(work, "ck")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    join_rows = [o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"]
+                 if o["operatorName"] == "symmetricHashJoin"]
+    assert max(join_rows) >= 20 and join_rows[-1] < 5
+    dedupe_rows = [o["numRowsTotal"] for o in query.recentProgress[-1]["stateOperators"]
+                   if o["operatorName"] == "dedupe"]
+    assert dedupe_rows and max(dedupe_rows) < 5
