@@ -10,9 +10,10 @@ watermark too.
   time range ``login <= logout < login + 5 s``. The bucket key spreads a busy
   user's state over partitions, and the range lets Spark drop a login once
   the watermark is 5 s past it.
-* Credit intent: AddCredit and RequestCard are joined on the user with only
-  a lower time bound, so a waiting AddCredit is never dropped, while a
-  RequestCard is dropped once no future AddCredit can precede it.
+* Credit intent: AddCredit and RequestCard are joined on (user, salt) with
+  only a lower time bound, so a waiting AddCredit is never dropped, while a
+  RequestCard is dropped once no future AddCredit can precede it. The salt
+  spreads a busy user's ever-growing AddCredit state over several partitions.
 
 Matches with a late event may be missed; the rest are found exactly once.
 """
@@ -65,10 +66,15 @@ def short_session_stream(timed: DataFrame, within_ms: int = SHORT_SESSION_MS) ->
         gap.alias("gap_ms"), short_session_message(F.col("a_user_id"), gap).alias("message"))
 
 
-def credit_intent_stream(timed: DataFrame) -> DataFrame:
-    a = _side(timed, BUTTON, ADD_CREDIT, "a")
-    b = _side(timed, BUTTON, REQUEST_CARD, "b")
-    cond = ((F.col("a_user_id") == F.col("b_user_id"))
+# AddCredit clicks wait forever, so their join state is spread over this many
+# salt groups per user: each click takes one group, each RequestCard visits all.
+CREDIT_SALTS = 8
+
+
+def credit_intent_stream(timed: DataFrame, salts: int = CREDIT_SALTS) -> DataFrame:
+    a = _side(timed, BUTTON, ADD_CREDIT, "a").withColumn("a_salt", F.pmod(F.xxhash64("a_seq"), F.lit(salts)))
+    b = _side(timed, BUTTON, REQUEST_CARD, "b").withColumn("b_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    cond = ((F.col("a_user_id") == F.col("b_user_id")) & (F.col("a_salt") == F.col("b_salt"))
             & (F.col("b_event_time") >= F.col("a_event_time")) & _follows())
     return a.join(b, cond, "inner").select(
         F.col("a_user_id").alias("user_id"), F.col("a_seq").alias("first_seq"), F.col("b_seq").alias("second_seq"),
