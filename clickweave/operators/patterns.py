@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from clickweave.functions.ordering import floor_div, follows
 from clickweave.model import ADD_CREDIT, BUTTON, CLICK_COLUMNS, LOGIN, LOGOUT, MAX_LONG, REQUEST_CARD
-from clickweave.operators.skew import ROWS_PER_SPLIT, salted_join
+from clickweave.operators.skew import ROWS_PER_SPLIT, checked_broadcast, salted_join
 
 Step = tuple  # (kind, elem or None)
 
@@ -41,6 +41,31 @@ REQUEST_CARD_STEP: Step = (BUTTON, REQUEST_CARD)
 BLOCK_MS = 600_000
 
 PAIR_COLUMNS = [f"{side}_{c}" for side in ("a", "b") for c in CLICK_COLUMNS]
+# A key with more events than this gets blocks narrower than BLOCK_MS, sized
+# so that a block holds about this many of its events.
+ROWS_PER_BLOCK = 1_000_000
+
+
+def _block_width(events: DataFrame, keys: list[str], ts: str, block_ms: int, rows_per_block: int) -> DataFrame:
+    """events with ``_width``: block_ms, or less for a key whose events are
+    dense enough that a block_ms block would exceed rows_per_block.
+
+    Only such busy keys are looked up, from a table of at most
+    rows / rows_per_block rows that is broadcast after a count proves it small.
+    """
+    if not keys:
+        return events.withColumn("_width", F.lit(block_ms).cast("long"))
+    busy = (events.groupBy(*keys)
+                  .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
+                  .where(F.col("_n") > rows_per_block)
+                  .select(*keys, F.greatest(F.lit(1), F.floor((F.col("_hi") - F.col("_lo") + 1)
+                                                          * rows_per_block / F.col("_n"))).cast("long")
+                           .alias("_busy_width")))
+    side = checked_broadcast(busy)
+    joined = events.join(side if side is not None else busy, keys, "left")
+    return (joined.withColumn("_width", F.least(F.coalesce("_busy_width", F.lit(block_ms)), F.lit(block_ms))
+                                         .cast("long"))
+                  .drop("_busy_width"))
 
 
 def _step_filter(step: Step) -> Column:
@@ -69,7 +94,8 @@ def _pair_select(a: str = "a", b: str = "b") -> list[Column]:
 def followed_by(clicks: DataFrame, first: Step = ADD_CREDIT_STEP, second: Step = REQUEST_CARD_STEP,
                 partition_by: list[str] | tuple = ("user_id",), within_ms: int | None = None,
                 selection: str = "all", block_ms: int = BLOCK_MS,
-                rows_per_split: int = ROWS_PER_SPLIT, drop_repeats: bool = False) -> DataFrame:
+                rows_per_split: int = ROWS_PER_SPLIT, drop_repeats: bool = False,
+                rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Pairs (a, b) of a first-step event a and a second-step event b after it.
 
     Returns flat columns a_seq, a_user_id, a_kind, a_elem, a_ts_ms and the same
@@ -95,7 +121,7 @@ def followed_by(clicks: DataFrame, first: Step = ADD_CREDIT_STEP, second: Step =
     if within_ms is not None:
         return _bounded(a, b, pkeys, within_ms, selection, drop_repeats)
     if selection == "next":
-        return _next_unbounded(a, b, pkeys, block_ms)
+        return _next_unbounded(a, b, pkeys, block_ms, rows_per_block)
     return (salted_join(a, b, pkeys, condition=_follows(), split_hash=["a_seq"], rows_per_split=rows_per_split)
             .select(*_pair_select()))
 
@@ -127,28 +153,28 @@ def _bounded(a: DataFrame, b: DataFrame, pkeys: list[str], within_ms: int, selec
                          *[F.col(f"_b.b_{c}").alias(f"b_{c}") for c in CLICK_COLUMNS]))
 
 
-def _next_unbounded(a: DataFrame, b: DataFrame, pkeys: list[str], block_ms: int) -> DataFrame:
+def _next_unbounded(a: DataFrame, b: DataFrame, pkeys: list[str], block_ms: int,
+                    rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     a_struct = F.struct(*[F.col(f"a_{c}") for c in CLICK_COLUMNS])
     b_struct = F.struct(*[F.col(f"b_{c}") for c in CLICK_COLUMNS])
-    a_blk = floor_div(F.col("a_ts_ms"), block_ms)
-    b_blk = floor_div(F.col("b_ts_ms"), block_ms)
-    ev = (a.select(*pkeys, a_blk.alias("_blk"), F.col("a_ts_ms").alias("_ts"), F.col("a_seq").alias("_seq"),
+    ev = (a.select(*pkeys, F.col("a_ts_ms").alias("_ts"), F.col("a_seq").alias("_seq"),
                    a_struct.alias("_a"), F.lit(None).cast(_struct_type(b, "b")).alias("_b"))
-           .unionByName(b.select(*pkeys, b_blk.alias("_blk"), F.col("b_ts_ms").alias("_ts"),
-                                 F.col("b_seq").alias("_seq"), F.lit(None).cast(_struct_type(a, "a")).alias("_a"),
-                                 b_struct.alias("_b"))))
+           .unionByName(b.select(*pkeys, F.col("b_ts_ms").alias("_ts"), F.col("b_seq").alias("_seq"),
+                                 F.lit(None).cast(_struct_type(a, "a")).alias("_a"), b_struct.alias("_b"))))
+    ev = _block_width(ev, pkeys, "_ts", block_ms, rows_per_block)
+    ev = ev.withColumn("_blk", floor_div(F.col("_ts"), F.col("_width"))).drop("_width")
     # The next second-step event inside the block, scanning backwards in time.
     later = (Window.partitionBy(*pkeys, "_blk").orderBy(F.col("_ts").desc(), F.col("_seq").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
     scanned = ev.withColumn("_nb", F.last("_b", ignorenulls=True).over(later)).where(F.col("_a").isNotNull())
     # Per block holding first-step events: the earliest second-step event of
     # any later block, from one row per non-empty block.
-    block_first = (b.groupBy(*pkeys, b_blk.alias("_blk"))
-                    .agg(F.min(F.struct(F.col("b_ts_ms").alias("t"), F.col("b_seq").alias("s"),
-                                        b_struct.alias("e"))).alias("_fb"))
-                    .select(*pkeys, "_blk", F.col("_fb.e").alias("_fb"), F.lit(0).alias("_ask")))
-    asks = (a.select(*pkeys, a_blk.alias("_blk")).distinct()
-             .select(*pkeys, "_blk", F.lit(None).cast(_struct_type(b, "b")).alias("_fb"), F.lit(1).alias("_ask")))
+    block_first = (ev.where(F.col("_b").isNotNull()).groupBy(*pkeys, "_blk")
+                     .agg(F.min(F.struct(F.col("_ts").alias("t"), F.col("_seq").alias("s"),
+                                         F.col("_b").alias("e"))).alias("_fb"))
+                     .select(*pkeys, "_blk", F.col("_fb.e").alias("_fb"), F.lit(0).alias("_ask")))
+    asks = (ev.where(F.col("_a").isNotNull()).select(*pkeys, "_blk").distinct()
+              .select(*pkeys, "_blk", F.lit(None).cast(_struct_type(b, "b")).alias("_fb"), F.lit(1).alias("_ask")))
     after_block = (Window.partitionBy(*pkeys).orderBy(F.col("_blk").desc(), F.col("_ask").desc())
                    .rowsBetween(Window.unboundedPreceding, -1))
     answers = (block_first.unionByName(asks)
@@ -169,7 +195,7 @@ def _struct_type(side: DataFrame, prefix: str) -> T.StructType:
 
 def count_followed_pairs(clicks: DataFrame, first: Step, second: Step,
                          partition_by: list[str] | tuple = ("user_id",), within_ms: int | None = None,
-                         block_ms: int = BLOCK_MS) -> DataFrame:
+                         block_ms: int = BLOCK_MS, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Per partition key, the number of pairs followed_by would list.
 
     For each second-step event b, the first-step events before it are a
@@ -188,7 +214,8 @@ def count_followed_pairs(clicks: DataFrame, first: Step, second: Step,
         probes = probes.unionByName(b.select(*pk, (F.col("ts_ms") - F.lit(within_ms)).alias("ts_ms"),
                                              F.lit(MAX_LONG).alias("seq"), F.lit(0).alias("_a"),
                                              F.lit(-1).alias("_sign")))
-    ev = a.unionByName(probes).withColumn("_blk", floor_div(F.col("ts_ms"), block_ms))
+    ev = _block_width(a.unionByName(probes), partition_by, "ts_ms", block_ms, rows_per_block)
+    ev = ev.withColumn("_blk", floor_div(F.col("ts_ms"), F.col("_width"))).drop("_width")
     w = (Window.partitionBy(*partition_by, "_blk").orderBy("ts_ms", "seq", F.col("_a").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     per_block = (ev.withColumn("_c", F.sum("_a").over(w))

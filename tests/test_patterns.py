@@ -87,9 +87,10 @@ def test_patterns_equal_brute_force(spark, seed, per_user):
         assert got == expect_all
         assert pairs(patterns.followed_by(df, first, second, part, within_ms=5000)) == \
             brute_pairs(rows, first, second, per_user, within=5000)
-        for block in (700, 60_000):
-            assert pairs(patterns.followed_by(df, first, second, part, selection="next", block_ms=block)) == \
-                brute_next(rows, first, second, per_user)
+        for block, per_block in ((700, 1_000_000), (60_000, 1_000_000), (60_000, 5)):
+            # per_block=5 narrows the blocks of every busy key.
+            assert pairs(patterns.followed_by(df, first, second, part, selection="next", block_ms=block,
+                                              rows_per_block=per_block)) == brute_next(rows, first, second, per_user)
         assert pairs(patterns.followed_by(df, first, second, part, within_ms=5000, selection="next")) == \
             brute_next(rows, first, second, per_user, within=5000)
 
@@ -99,9 +100,9 @@ def test_pair_counts_equal_brute_force(spark, seed):
     rows = random_rows(seed, n=200)
     df = spark.createDataFrame(rows, CLICK_SCHEMA)
     for within in (None, 5000, 1):
-        for block in (500, 60_000):
+        for block, per_block in ((500, 1_000_000), (60_000, 1_000_000), (600_000, 4)):
             got = {r.user_id: r.n_pairs for r in
-                   patterns.count_followed_pairs(df, LOGIN, LOGOUT, ["user_id"], within, block).collect()}
+                   patterns.count_followed_pairs(df, LOGIN, LOGOUT, ["user_id"], within, block, per_block).collect()}
             expect = {}
             for a, b in brute_pairs(rows, LOGIN, LOGOUT, True, within):
                 user = next(r[1] for r in rows if r[0] == a)
