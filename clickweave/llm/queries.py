@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickweave.llm.labelled import fold
+from clickweave.llm.language import predict_language, train_language
 from clickweave.llm.quality import score_quality, train_quality
 from clickweave.session import read_table
 
@@ -15,3 +16,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 0
     model = train_quality(docs, labels.where(~held_out))
     return score_quality(docs, model, keep=["doc_id"]).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; one document in three is held out of the training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = train_language(docs.where(~held_out))
+    return predict_language(docs, model, keep=["doc_id"]).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
