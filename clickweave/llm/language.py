@@ -8,8 +8,7 @@ per language. The language with the largest sum over the whole text wins.
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,29 +23,41 @@ UNDETERMINED = "und"
 
 @dataclass
 class LanguageModel:
-    """Languages in order; for words and for n-grams of each length, the row of a
-    key and the table of log frequencies, a column per language."""
+    """Languages in order; known words, and sorted n-gram keys for each length,
+    with their tables of log frequencies, a column per language."""
     languages: list[str]
-    words: tuple[dict[str, int], np.ndarray] = ({}, np.zeros((0, 0)))
-    grams: list[tuple[dict[str, int], np.ndarray]] = field(default_factory=list)
+    words: pa.Array
+    word_logs: np.ndarray
+    grams: list[tuple[np.ndarray, np.ndarray]]
 
 
-def letters_only(texts: pa.Array) -> pa.Array:
-    """Lower-case text with every run of other characters than letters as one space."""
-    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM]+", " ")
+def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Row bounds, a code per word and the distinct words of texts, cut at spaces
+    and line ends. Words are in lower case, and other characters than letters
+    separate their parts; a word without letters is the empty one."""
+    bounds, codes, raw = split_words(pc.replace_substring(texts, "\n", " "))
+    plain = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(raw), r"[^\pL\pM]+", " "), " ").dictionary_encode()
+    return bounds, plain.indices.to_numpy()[codes], plain.dictionary
 
 
-def grams_of(word: str, n: int) -> list[str]:
-    edged = f" {word} "
-    return [edged[i:i + n] for i in range(len(edged) - n + 1)]
+def gram_keys(words: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every n-gram of the words, edges marked by a space: its word and its 64-bit key."""
+    lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
+    joined = " " + "".join(f"{w} " for w in words.to_pylist())
+    chars = np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    word = np.repeat(np.arange(len(words)), lengths + 1)
+    ends = np.cumsum(lengths + 1) + 1
+    starts = np.flatnonzero(np.arange(len(word)) + n <= ends[word])
+    keys = np.zeros(len(starts), np.uint64)
+    for i in range(n):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + chars[starts + i]
+    lone_space = keys == np.uint64(ord(" "))
+    return word[starts][~lone_space], keys[~lone_space]
 
 
-def _log_frequencies(counts: list[Counter], smoothing: float) -> tuple[dict[str, int], np.ndarray]:
-    """Smoothed log frequency per language of every key in any of the counters."""
-    keys = sorted(set().union(*counts))
-    table = np.array([[c[k] for c in counts] for k in keys], dtype=np.float64).reshape(len(keys), len(counts))
-    logs = np.log((table + smoothing) / (table.sum(axis=0) + smoothing * (len(keys) + 1)))
-    return {k: i for i, k in enumerate(keys)}, logs
+def _log_frequencies(counts: np.ndarray, smoothing: float = 0.5) -> np.ndarray:
+    """Smoothed log frequency of every row in every column."""
+    return np.log((counts + smoothing) / (counts.sum(axis=0) + smoothing * (len(counts) + 1)))
 
 
 def train_language(docs: DataFrame, docs_per_language: int = 3000, words_per_language: int = 20_000) -> LanguageModel:
@@ -66,7 +77,7 @@ def train_language(docs: DataFrame, docs_per_language: int = 3000, words_per_lan
         for batch in batches:
             for part in text_slices(batch, "text"):
                 by_lang = part["lang"].dictionary_encode()
-                bounds, codes, words = split_words(letters_only(part["text"]))
+                bounds, codes, words = text_words(part["text"])
                 row = np.repeat(by_lang.indices.to_numpy(), np.diff(bounds))
                 pairs, n = np.unique(row.astype(np.int64) * len(words) + codes, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -80,32 +91,40 @@ def train_language(docs: DataFrame, docs_per_language: int = 3000, words_per_lan
     rows = (counted.withColumn("_r", F.row_number().over(frequent))
                    .where(F.col("_r") <= words_per_language).select("lang", "word", "n").collect())
     languages = sorted({r.lang for r in rows})
-    words = [Counter({r.word: r.n for r in rows if r.lang == lang}) for lang in languages]
-    grams = [[Counter(g for w in c for g in grams_of(w, n)) for c in words] for n in range(1, LONGEST_GRAM + 1)]
-    if not languages:
-        return LanguageModel([])
-    return LanguageModel(languages, _log_frequencies(words, 0.5), [_log_frequencies(c, 0.5) for c in grams])
-
-
-def unseen_score(word: str, model: LanguageModel) -> np.ndarray:
-    """What an unseen word adds per language; zeros if not even a character of it is known."""
-    for n in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-        rows, logs = model.grams[n - 1]
-        found = [rows[g] for g in grams_of(word, n) if g in rows and g != " "]
-        if found:
-            return logs[found].mean(axis=0)
-    return np.zeros(len(model.languages))
-
-
-def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
-    """What each word adds per language; nothing for the empty word."""
-    rows, logs = model.words
-    at = np.array([rows.get(w, -1) for w in words], dtype=np.int64)
+    words = sorted({r.word for r in rows})
+    column, row = ({k: i for i, k in enumerate(keys)} for keys in (languages, words))
+    counts = np.zeros((len(words), len(languages)))
+    for r in rows:
+        counts[row[r.word], column[r.lang]] = r.n
+    known = pa.array(words, pa.string())
+    grams = []
+    for n in range(1, LONGEST_GRAM + 1):
+        word, keys = gram_keys(known, n)
+        keys, at = np.unique(keys, return_inverse=True)
+        table = np.column_stack([np.bincount(at, c[word] > 0, len(keys)) for c in counts.T]) if languages else np.zeros((0, 0))
+        grams.append((keys, _log_frequencies(table)))
+    return LanguageModel(languages, known, _log_frequencies(counts), grams)
+
+
+def word_scores(words: pa.Array, model: LanguageModel) -> np.ndarray:
+    """What each word adds per language: its log frequency, or the mean of those
+    of its longest known n-grams; nothing for a word without any known character."""
+    at = pc.index_in(words, value_set=model.words).fill_null(-1).to_numpy()
     table = np.zeros((len(words), len(model.languages)))
-    table[at >= 0] = logs[at[at >= 0]]
-    for i in np.flatnonzero(at < 0):
-        if words[i]:
-            table[i] = unseen_score(words[i], model)
+    table[at >= 0] = model.word_logs[at[at >= 0]]
+    left = np.flatnonzero((at < 0) & (pc.binary_length(words).to_numpy() > 0))
+    for n in range(LONGEST_GRAM, 0, -1):
+        keys, logs = model.grams[n - 1]
+        if not len(left) or not len(keys):
+            continue
+        word, found = gram_keys(words.take(pa.array(left)), n)
+        row = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+        known = keys[row] == found
+        word, row = word[known], row[known]
+        hits = np.bincount(word, minlength=len(left))
+        sums = np.column_stack([np.bincount(word, column[row], len(left)) for column in logs.T])
+        table[left[hits > 0]] = sums[hits > 0] / hits[hits > 0, None]
+        left = left[hits == 0]
     return table
 
 
@@ -123,10 +142,8 @@ def predict_language(docs: DataFrame, model: LanguageModel, keep: list[str] | No
         names = pa.array([*model.languages, UNDETERMINED])
 
         def compute(texts: pa.Array) -> list:
-            bounds, codes, words = split_words(letters_only(texts))
-            words = words.to_pylist()
-            letters = np.array([w != "" for w in words], dtype=bool)[codes]
-            has_letter = row_sums(letters.astype(np.int64), bounds) > 0
+            bounds, codes, words = text_words(texts)
+            has_letter = row_sums(pc.binary_length(words).to_numpy()[codes].astype(np.int64), bounds) > 0
             if not model.languages:
                 return [names.take(pa.array(np.zeros(len(texts), np.int64))), np.zeros(len(texts))]
             table = word_scores(words, model)
