@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from clickweave.llm.labelled import fold
 from clickweave.llm.language import predict_language, train_language
 from clickweave.llm.quality import score_quality, train_quality
+from clickweave.llm.simhash import near_duplicates
 from clickweave.session import read_table
 
 
@@ -24,3 +25,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 3) == 1
     model = train_language(docs.where(~held_out))
     return predict_language(docs, model, keep=["doc_id"]).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near copies among all documents: three-word shingles, at most three bits apart."""
+    found = near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, radius=3)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
