@@ -48,11 +48,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared folder for one job run."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    """A new, unique folder under the shared folder for one job run, in the
+    same file system (the path keeps its scheme)."""
+    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str):
