@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from clickweave.llm.decontamination import benchmark_hits
 from clickweave.llm.labelled import fold
 from clickweave.llm.language import predict_language, train_language
 from clickweave.llm.quality import score_quality, train_quality
@@ -31,3 +32,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies among all documents: three-word shingles, at most three bits apart."""
     found = near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, radius=3)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, with a digest of the items it shares."""
+    docs, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return benchmark_hits(docs, items).select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), "contaminated")
