@@ -4,10 +4,12 @@ with memory bounded by bytes rather than by rows."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -54,6 +56,15 @@ def with_arrow_columns(df: DataFrame, schema: str, column: str,
     return read.mapInArrow(run, out)
 
 
+def kept_in_worker(shared: Broadcast, make: Callable[[dict], Any]) -> Any:
+    """What ``make`` builds from a broadcast dict, once per Python worker: later
+    tasks of the worker find it with the broadcast value, caches included."""
+    values = shared.value
+    if "_made" not in values:
+        values["_made"] = make(dict(values))
+    return values["_made"]
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of every range, one after another."""
     ends = np.cumsum(lengths)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
-from clickweave.llm.arrow import row_sums, split_words, text_slices, with_arrow_columns
+from clickweave.llm.arrow import kept_in_worker, row_sums, split_words, text_slices, with_arrow_columns
 
 LONGEST_GRAM = 5
 UNDETERMINED = "und"
@@ -138,7 +138,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, keep: list[str] | No
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def start():
-        model = LanguageModel(**shared.value)
+        model = kept_in_worker(shared, lambda fields: LanguageModel(**fields))
         names = pa.array([*model.languages, UNDETERMINED])
 
         def compute(texts: pa.Array) -> list:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickweave.llm.decontamination import benchmark_hits
 from clickweave.llm.labelled import fold
 from clickweave.llm.language import predict_language, train_language
 from clickweave.llm.quality import score_quality, train_quality
+from clickweave.llm.sentencepiece import encode_texts
 from clickweave.llm.simhash import near_duplicates
 from clickweave.session import read_table
 
@@ -40,3 +43,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_hits(docs, items).select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), "contaminated")
+
+
+def sentencepiece_ids(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, decoded again to prove them. The model
+    is piece_bpe_32k.model in the folder TOKENIZER_DIR unless given."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_texts(read_table(spark, data_dir, "documents"), model_file, keep=["doc_id"])
