@@ -12,6 +12,7 @@ from clickweave.llm.language import predict_language, train_language
 from clickweave.llm.quality import score_quality, train_quality
 from clickweave.llm.sentencepiece import encode_texts
 from clickweave.llm.simhash import near_duplicates
+from clickweave.llm.toxicity import score_toxicity, train_toxicity
 from clickweave.session import read_table
 
 
@@ -50,3 +51,12 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str, model_file: str | None
     is piece_bpe_32k.model in the folder TOKENIZER_DIR unless given."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_texts(read_table(spark, data_dir, "documents"), model_file, keep=["doc_id"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; labels of one document in five are held out."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    held_out = fold(F.col("doc_id"), 5) == 0
+    index = train_toxicity(docs, labels.where(~held_out))
+    return score_toxicity(docs, index, keep=["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
