@@ -12,6 +12,7 @@ from clickweave.llm.language import predict_language, train_language
 from clickweave.llm.quality import score_quality, train_quality
 from clickweave.llm.sentencepiece import encode_texts
 from clickweave.llm.simhash import near_duplicates
+from clickweave.llm.tokenfiles import read_token_files, write_token_files
 from clickweave.llm.toxicity import score_toxicity, train_toxicity
 from clickweave.session import read_table
 
@@ -60,3 +61,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     index = train_toxicity(docs, labels.where(~held_out))
     return score_toxicity(docs, index, keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
+
+
+def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Writes every document's token ids to binary files and describes what they hold.
+    The tokenizer is word_bpe_49k.json in the folder TOKENIZER_DIR unless given."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    segments = write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file)
+    return read_token_files(segments).withColumnRenamed("token_crc32", "ids_crc32")
