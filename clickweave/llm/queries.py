@@ -14,6 +14,7 @@ from clickweave.llm.sentencepiece import encode_texts
 from clickweave.llm.simhash import near_duplicates
 from clickweave.llm.tokenfiles import read_token_files, write_token_files
 from clickweave.llm.toxicity import score_toxicity, train_toxicity
+from clickweave.llm.warc import read_archives, write_archives
 from clickweave.session import read_table
 
 
@@ -69,3 +70,10 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_file: str |
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     segments = write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file)
     return read_token_files(segments).withColumnRenamed("token_crc32", "ids_crc32")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packs every page into web archives and describes the records read back from them."""
+    packages = write_archives(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return read_archives(packages, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
