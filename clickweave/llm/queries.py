@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from clickweave.llm.decontamination import benchmark_hits
 from clickweave.llm.labelled import fold
 from clickweave.llm.language import predict_language, train_language
+from clickweave.llm.pages import extract_text, train_field
 from clickweave.llm.quality import score_quality, train_quality
 from clickweave.llm.sentencepiece import encode_texts
 from clickweave.llm.simhash import near_duplicates
@@ -77,3 +78,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     packages = write_archives(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return read_archives(packages, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_text(pages, train_field(), keep=["page_id", "url"])
