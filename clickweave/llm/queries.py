@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickweave.llm.decontamination import benchmark_hits
+from clickweave.llm.embeddings import near_vectors
 from clickweave.llm.labelled import fold
 from clickweave.llm.language import predict_language, train_language
 from clickweave.llm.pages import extract_text, train_field
@@ -84,3 +85,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_text(pages, train_field(), keep=["page_id", "url"])
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of nearly parallel vectors of the same label among all embeddings."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"), least=0.98)
