@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Text bytes worked on at a time in one task; a longer text is taken alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 
 
 def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

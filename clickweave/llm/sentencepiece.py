@@ -24,9 +24,9 @@ from clickweave.llm.wordcache import WordTokens
 
 SPACE = "▁"
 # Characters of equally long words that advance together.
-BATCH_CHARS = 1 << 18
+BATCH_CHARS = 1 << 17
 # Slots that remember whether two pieces may stand side by side.
-PAIR_SLOTS = 1 << 22
+PAIR_SLOTS = 1 << 21
 NEVER = np.iinfo(np.int64).max
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -192,14 +192,14 @@ class Encoder:
     def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Pieces.apart, with answers remembered by pair."""
         pair = a * len(self.usable) + b
-        slot = ((pair.astype(np.uint64) * _BASE) >> np.uint64(42)).astype(np.int64)
+        slot = ((pair.astype(np.uint64) * _BASE) >> np.uint64(43)).astype(np.int64)
         known = self.pairs[slot] == pair
         answer = self.verdicts[slot]
         if not known.all():
             new, where = np.unique(pair[~known], return_inverse=True)
             fresh = self.pieces.apart(new // len(self.usable), new % len(self.usable))
             answer[~known] = fresh[where]
-            slot = ((new.astype(np.uint64) * _BASE) >> np.uint64(42)).astype(np.int64)
+            slot = ((new.astype(np.uint64) * _BASE) >> np.uint64(43)).astype(np.int64)
             # Where pairs share a slot, the same one has to win in both arrays.
             slot, kept = np.unique(slot, return_index=True)
             self.pairs[slot], self.verdicts[slot] = new[kept], fresh[kept]
