@@ -20,3 +20,18 @@ def json_string(c: Column) -> Column:
     """c as a JSON string literal, quotes and escapes included, non-ASCII kept."""
     wrapped = F.to_json(F.array(c))
     return F.regexp_replace(F.regexp_replace(wrapped, r"\A\[", ""), r"\]\z", "")
+
+
+def wrapped_json(text: Column) -> Column:
+    """JSON text as the first element of an array that ends in 0, parsed to a
+    VARIANT. Spark's parser ignores what follows the first JSON value; wrapped,
+    such text breaks the array or adds elements, which is_one_object sees."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
+def is_one_object(text: Column, wrapped: Column) -> Column:
+    """Whether the text is exactly one JSON object: it opens with a brace and
+    left the array of wrapped_json with its two elements."""
+    opens = text.rlike(r"\A[ \t\n\r]*\{")
+    two = F.schema_of_variant(wrapped).startswith("ARRAY") & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
+    return F.coalesce(opens & two, F.lit(False))

@@ -27,7 +27,7 @@ SPLITS = "_splits"
 
 def checked_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
     """df marked for broadcast when it has at most row_limit rows, else None."""
-    if df.limit(row_limit + 1).count() <= row_limit:
+    if df.count() <= row_limit:
         return F.broadcast(df)
     return None
 

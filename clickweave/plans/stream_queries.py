@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of Parquet tables.
 
-Each job reads its table as a stream of files (the folder, filtered to the
-table's file name), runs until everything present is processed, and returns
+Each job reads its table as a stream of files (one file, or a folder of part
+files), runs until everything present is processed, and returns
 what its sinks hold, read back. Checkpoints and outputs go to a new folder
 under the session's shared folder; pass ``work`` to reuse one, which resumes
 from its checkpoints.
@@ -17,7 +17,6 @@ from clickweave.operators.selection import BUTTON_COLUMNS, button_clicks, filter
 from clickweave.plans.inputs import series_points
 from clickweave.session import new_work_path
 from clickweave.sources.clicks import canonical_clicks
-from clickweave.sources.series import distinct_points
 from clickweave.sources.topic import select_topic
 from clickweave.streaming import alerts as stream_alerts
 from clickweave.streaming import counters as stream_counters
@@ -113,7 +112,7 @@ def upsert_kind_totals(spark: SparkSession, data_dir: str, work: str | None = No
     """Merges the click files into a stored totals table; the files are merged
     a second time to show that a repeated merge changes nothing."""
     work = work or new_work_path(spark, "upsert-kind-totals")
-    clicks = canonical_clicks(spark.read.option("pathGlobFilter", pattern).parquet(data_dir))
+    clicks = canonical_clicks(spark.read.parquet(sub(data_dir, pattern)))
     stream_counters.upsert_kind_totals(clicks, work)
     return stream_counters.upsert_kind_totals(clicks, work)
 
@@ -227,7 +226,7 @@ def stream_query_series(spark: SparkSession, data_dir: str, work: str | None = N
         max_files: int | None = None) -> DataFrame:
     """Requests of a file stream answered once each against the stored series."""
     work = work or new_work_path(spark, "stream-query-series")
-    points = distinct_points(series_points(spark, data_dir))
+    points = series_points(spark, data_dir)
     requests = stream_dashboard.unique_requests(request_file_stream(spark, data_dir, pattern, max_files))
     run_to_end(requests.writeStream.foreachBatch(stream_dashboard.response_writer(points, sub(work, "responses")))
                .option("checkpointLocation", sub(work, "checkpoint")))

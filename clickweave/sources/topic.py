@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clickweave.functions.checks import is_uuid_text
+from clickweave.functions.text import is_one_object, wrapped_json
 from clickweave.session import spread_to_cluster
 from clickweave.model import BUTTON, DEFAULT_TOPIC, ELEMENTS, KINDS, SEQ_PARTITION_BOUND
 
@@ -55,22 +56,21 @@ def decode_payloads(records: DataFrame, keep: list[str]) -> DataFrame:
     text = F.col("value").cast("string")
     parsed = records.select(*keep, F.col("value").isNull().alias("_null"),
                             F.coalesce(F.is_valid_utf8("value"), F.lit(False)).alias("_utf8"),
-                            # A JSON text is an object exactly when it opens with a brace.
-                            F.coalesce(text.rlike(r"\A[ \t\n\r]*\{"), F.lit(False)).alias("_brace"),
+                            text.alias("_text"),
                             # Parsing through a one-element explode makes the parsed value
                             # a generator output: filters on the decoded fields stop above
                             # it instead of being pushed down with the parse inlined.
-                            F.explode(F.array(F.try_parse_json(text))).alias("_v"))
+                            F.explode(F.array(wrapped_json(text))).alias("_v"))
     v = F.col("_v")
     # Non-string JSON values never read as a valid user id, kind or element
     # (numbers, objects and arrays come out as their JSON text), so only the
     # time needs its JSON type checked: a quoted or fractional number fails.
     typed = parsed.select(
-        *keep, "_null", "_utf8", (F.col("_brace") & v.isNotNull()).alias("_obj"),
-        F.try_variant_get(v, "$.user_id", "string").alias("_user"),
-        F.try_variant_get(v, "$.kind", "string").alias("_kind"),
-        F.try_variant_get(v, "$.elem", "string").alias("_elem"),
-        _json_type(v, "$.ts_ms").alias("_ts_t"), F.try_variant_get(v, "$.ts_ms", "bigint").alias("_ts"))
+        *keep, "_null", "_utf8", is_one_object(F.col("_text"), v).alias("_obj"),
+        F.try_variant_get(v, "$[0].user_id", "string").alias("_user"),
+        F.try_variant_get(v, "$[0].kind", "string").alias("_kind"),
+        F.try_variant_get(v, "$[0].elem", "string").alias("_elem"),
+        _json_type(v, "$[0].ts_ms").alias("_ts_t"), F.try_variant_get(v, "$[0].ts_ms", "bigint").alias("_ts"))
     kind = F.col("_kind")
     kind_ok = F.coalesce(kind.isin(*KINDS), F.lit(False))
     elem_ok = (kind != BUTTON) | F.coalesce(F.col("_elem").isin(*ELEMENTS), F.lit(False))

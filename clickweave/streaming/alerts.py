@@ -1,8 +1,7 @@
 """Pattern alerts on a stream: watermarked stream-stream joins.
 
-Event time comes from ts_ms; the watermark trails the largest time seen by a
-small delay (1 ms by default, which keeps matches whose events tie in time
-across micro-batches). Repeated events are dropped on each join side with a
+Event time comes from ts_ms. An event up to ``delay`` behind the largest time
+seen is on time (1 ms by default). Repeated events are dropped on each join side with a
 dedupe keyed on (seq, event_time), so its state is evicted behind the
 watermark too.
 
@@ -32,9 +31,10 @@ DEFAULT_DELAY = "1 millisecond"
 
 def timed_clicks(clicks: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Valid clicks with event_time and a watermark; repeats are dropped per
-    join side (see _side)."""
+    join side (see _side). Spark drops events at the watermark itself, so it
+    trails by one millisecond more than the delay, the unit of event times."""
     return (clicks.withColumn("event_time", F.timestamp_millis("ts_ms"))
-                  .withWatermark("event_time", delay))
+                  .withWatermark("event_time", f"{delay} 1 millisecond"))
 
 
 def _side(clicks: DataFrame, kind: str, elem: str | None, prefix: str) -> DataFrame:

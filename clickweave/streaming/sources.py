@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.model import CLICK_SCHEMA, REQUEST_SCHEMA, TOPIC_SCHEMA
@@ -9,14 +11,15 @@ from clickweave.model import CLICK_SCHEMA, REQUEST_SCHEMA, TOPIC_SCHEMA
 
 def file_stream(spark: SparkSession, folder: str, schema, pattern: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` whose names match ``pattern``.
+    """Parquet files arriving under the names in ``folder`` that match ``pattern``.
 
-    Files are taken in arrival order, so rows keep their order file by file.
+    A name may be a file or a table's folder of part files, as large tables are
+    stored. Files are taken in arrival order, so rows keep their order file by file.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, pattern))
 
 
 def click_file_stream(spark: SparkSession, folder: str, pattern: str = "click_events*.parquet",

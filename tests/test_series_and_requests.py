@@ -133,3 +133,12 @@ def test_options_do_not_depend_on_salts(spark):
     assert by_request[0] == [(6000, 3)]
     assert sorted(by_request[1]) == [(5999, 2), (6000, 3)]
     assert sorted(by_request[3]) == [(5999, 2), (6000, 3), (20000, 5)]
+
+
+def test_request_body_is_one_object_and_huge_limits_keep_all(spark):
+    body = ('{"range":{"from":"2026-02-03T00:00:00.000Z"},"interval":"0s","targets":[{"target":"a"}],"maxDataPoints":%s}')
+    texts = [body % "1e30", body % "2.5", body % "-1e30", body % "5" + " x", body % "5" + body % "5"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "request_id bigint, body string")
+    found = {r.request_id: r for r in decode_requests(df).collect()}
+    assert found[0].max_points > 10 ** 18 and found[1].max_points == 2 and found[2].max_points < 0
+    assert [found[i].error for i in (3, 4)] == ["bad_json"] * 2

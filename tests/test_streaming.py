@@ -9,7 +9,7 @@ import pytest
 
 from clickweave.model import CLICK_SCHEMA, TOPIC_SCHEMA
 from clickweave.operators import alerts, counters
-from clickweave.plans import stream_queries as sq
+from clickweave.plans import click_queries, dashboard_queries, stream_queries as sq, topic_queries
 from clickweave.sources.clicks import clean_click_events
 from fixtures import GOLDEN
 
@@ -148,3 +148,54 @@ def test_short_session_state_shrinks_behind_the_watermark(spark, folders):
     dedupe_rows = [o["numRowsTotal"] for o in query.recentProgress[-1]["stateOperators"]
                    if o["operatorName"] == "dedupe"]
     assert dedupe_rows and max(dedupe_rows) < 5
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
+    for table, key in (("click_events", "seq"), ("click_topic", "offset"), ("dash_requests", "request_id")):
+        rows = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet"))
+        rows.repartitionByRange(3, key).write.parquet(str(tmp_path / f"{table}.parquet"))
+    spark.read.parquet(os.path.join(small_dir, "series_points.parquet")).write.parquet(str(tmp_path / "series_points.parquet"))
+    folder = str(tmp_path)
+    for stream, batch, columns in (
+            (sq.stream_kind_totals, click_queries.kind_totals, ["key", "n", "max_ts_ms"]),
+            (sq.upsert_kind_totals, click_queries.kind_totals, ["key", "n", "max_ts_ms"]),
+            (sq.stream_ingest_click_topic, topic_queries.ingest_click_topic, ["seq", "user_id", "ts_ms"]),
+            (sq.stream_query_series, dashboard_queries.state_server_query_job, ["request_id", "response"])):
+        found = sorted(map(str, stream(spark, folder).select(columns).collect()))
+        assert found and found == sorted(map(str, batch(spark, small_dir).select(columns).collect()))
+
+
+def test_event_at_the_allowed_delay_is_on_time(spark, folders):
+    src, work = folders
+    user = USERS["u1"]
+    write_clicks(src, "0", [(1, user, "login", None, 1000), (2, user, "button", "AddCredit", 1000)])
+    write_clicks(src, "1", [(3, USERS["u2"], "login", None, 2000), (4, USERS["u2"], "logout", None, 2000),
+                            (5, USERS["u2"], "button", "AddCredit", 2000), (6, USERS["u2"], "button", "RequestCard", 2000)])
+    write_clicks(src, "2", [(7, user, "logout", None, 1999), (8, user, "button", "RequestCard", 1999)])
+    pattern = "click_events-*.parquet"
+    short = sq.stream_short_session_alerts(spark, src, work + "-s", pattern=pattern, max_files=1)
+    assert (1, 7) in rows_of(short, ["first_seq", "second_seq"])
+    credit = sq.stream_credit_intent_alerts(spark, src, work + "-c", pattern=pattern, max_files=1)
+    assert (2, 8) in rows_of(credit, ["first_seq", "second_seq"])
+
+
+def test_button_alert_and_counter_streams_resume(spark, folders):
+    src, work = folders
+    pattern = "click_topic-*.parquet"
+
+    def click(offset, kind, elem, ts):
+        return (None, ('{"user_id":"%s","kind":"%s","elem":%s,"ts_ms":%d}' % (USERS["u1"], kind, elem, ts)).encode(),
+                "ClickStream", 0, offset, None, 0)
+
+    runs = {"b": sq.stream_sql_button_job, "a": sq.stream_cep_alert_job, "c": sq.stream_queryable_counter_job,
+            "r": sq.read_state_while_running}
+    write_topic(src, "0", [click(0, "login", "null", 100), click(1, "button", '"AddCredit"', 200)])
+    for name, run in runs.items():
+        run(spark, src, f"{work}-{name}", pattern=pattern)
+    write_topic(src, "1", [click(2, "logout", "null", 300), click(3, "button", '"RequestCard"', 400), click(4, "button", '"AddCredit"', 500)])
+    found = {name: run(spark, src, f"{work}-{name}", pattern=pattern) for name, run in runs.items()}
+    assert rows_of(found["b"], ["branch", "seq"]) == [(b, s) for b in ("expression", "sql") for s in (1024, 4096)]
+    assert rows_of(found["a"], ["alert", "first_seq", "second_seq"]) == [("credit_intent", 1024, 3072), ("short_session", 0, 2048)]
+    assert rows_of(found["c"], ["seq", "key", "value"]) == [(0, "login", 1), (1024, "button", 1), (2048, "logout", 1),
+                                                            (3072, "button", 2), (4096, "button", 3)]
+    assert rows_of(found["r"], ["key", "n"]) == [("button", 3), ("login", 1), ("logout", 1)]
