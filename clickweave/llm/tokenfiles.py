@@ -109,15 +109,21 @@ def unpack(words: np.ndarray, checkpoints: np.ndarray, n: int, lengths: np.ndarr
     return out.T.ravel()[:n]
 
 
-def _segment(doc_ids: pa.Array, bounds: np.ndarray, ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> bytes:
+def _segment(doc_ids: pa.Array, bounds: np.ndarray, checkpoints: np.ndarray, data: np.ndarray) -> bytes:
     batch = pa.RecordBatch.from_arrays([doc_ids, pa.array(np.diff(bounds))], names=["doc_id", "n_tokens"])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema) as stream:
         stream.write_batch(batch)
-    parts = [sink.getvalue().to_pybytes(), *(x.tobytes() for x in pack(ids, codes, lengths)[::-1])]
+    parts = [sink.getvalue().to_pybytes(), checkpoints.tobytes(), data.tobytes()]
     return struct.pack("<3I", *map(len, parts)) + b"".join(parts)
 
 
+def _split(segment: bytes) -> tuple[bytes, bytes, bytes]:
+    """The three parts of a segment."""
+    docs, marks, _ = struct.unpack("<3I", segment[:12])
+    return segment[12:12 + docs], segment[12 + docs:12 + docs + marks], segment[12 + docs + marks:]
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
@@ -130,35 +136,86 @@ def read_segment(path: str, offset: int, size: int) -> tuple[pa.RecordBatch, np.
         if head[:8] != MAGIC:
             raise ValueError(f"{path} is not a token file")
         lengths = np.frombuffer(zlib.decompress(file.read_at(struct.unpack("<I", head[8:])[0], 12)), np.uint8)
-        data = file.read_at(size, offset)
-    docs, marks, bits = struct.unpack("<3I", data[:12])
-    batch = pa.ipc.open_stream(data[12:12 + docs]).read_next_batch()
-    checkpoints = np.frombuffer(data, np.int64, marks // 8, 12 + docs)
-    words = np.frombuffer(data, np.uint64, bits // 8, 12 + docs + marks)
+        docs, checkpoints, words = _split(file.read_at(size, offset))
+    batch = pa.ipc.open_stream(docs).read_next_batch()
+    checkpoints, words = np.frombuffer(checkpoints, np.int64), np.frombuffer(words, np.uint64)
     return batch, unpack(words, checkpoints, pc.sum(batch["n_tokens"]).as_py() or 0, lengths)
 
 
+def shared_forms(bounds: np.ndarray, codes: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The same words with a closing full stop or comma as a word of its own and
+    A-Z in lower case, so that fewer distinct words are left. Words with "<" stay
+    as they are, as they may hold a tokenizer's special tokens."""
+    closed = pc.match_substring_regex(words, r"^[\pL\pN]+[.,]$").to_numpy(zero_copy_only=False)
+    comma = pc.ends_with(words, ",").to_numpy(zero_copy_only=False)
+    base = pc.if_else(pa.array(closed), pc.utf8_slice_codeunits(words, 0, -1), words)
+    base = pc.if_else(pc.match_substring(base, "<"), base, pc.ascii_lower(base))
+    forms = pa.concat_arrays([base, pa.array([".", ","], base.type)]).dictionary_encode()
+    form = forms.indices.to_numpy().astype(np.int64)
+    ends = np.cumsum(1 + closed[codes])
+    out = np.repeat(form[:-2][codes], 1 + closed[codes])
+    last = np.flatnonzero(closed[codes])
+    out[ends[last] - 1] = form[-2:][comma[codes[last]].astype(int)]
+    return np.concatenate([[0], ends])[bounds], out, forms.dictionary
+
+
 def _token_reader(shared, end_id: int):
     """A function from texts to token bounds and ids, each text closed by end_id."""
     from tokenizers import Tokenizer
 
-    def prepare(values: dict) -> WordTokens:
+    def prepare(values: dict):
         tokenizer = Tokenizer.from_str(values["tokenizer"])
 
         def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             found = [e.ids for e in tokenizer.encode_batch(words.to_pylist(), add_special_tokens=False)]
             counts = np.array([len(x) for x in found], np.int64)
             return counts, np.fromiter((i for x in found for i in x), np.int64, int(counts.sum()))
-        return WordTokens(encode)
 
-    cache = kept_in_worker(shared, prepare)
+        alike = all(encode(pa.array([a]))[1].tolist() == encode(pa.array([b]))[1].tolist()
+                    for a, b in (("Word", "word"), ("word,", "word ,"), ("w1.", "w1 .")))
+        return WordTokens(encode), alike
+
+    cache, alike = kept_in_worker(shared, prepare)
 
     def read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        bounds, ids = cache.texts(*split_words(pc.replace_substring(texts.fill_null(""), "\n", " ")))
+        words = split_words(pc.replace_substring(texts.fill_null(""), "\n", " "))
+        bounds, ids = cache.texts(*(shared_forms(*words) if alike else words))
         return bounds + np.arange(len(bounds)), np.insert(ids, bounds[1:], end_id)
     return read
 
 
+class _Parts:
+    """Files of one task, one for each part, written segment by segment."""
+
+    def __init__(self, folder: str, head: bytes = b""):
+        self.folder, self.head, self.file, self.rows, self.part = folder, head, None, [], None
+
+    def add(self, part: int, data: bytes, n_tokens: int) -> None:
+        if part != self.part:
+            self.close()
+            self.part, self.number, self.at = part, 0, len(self.head)
+            self.path = f"{self.folder}/part-{part:06d}-{uuid.uuid4().hex}.tok"
+            system, name = _open(self.path)
+            system.create_dir(name.rsplit("/", 1)[0], recursive=True)
+            self.file = system.open_output_stream(name)
+            self.file.write(self.head)
+        self.file.write(data)
+        self.rows.append((part, self.number, self.path, self.at, len(data), n_tokens))
+        self.number, self.at = self.number + 1, self.at + len(data)
+
+    def close(self) -> None:
+        if self.file is not None:
+            self.file.close()
+
+    def batch(self) -> dict:
+        self.close()
+        return dict(zip(SEGMENT, (pa.array(x) for x in zip(*self.rows)))) if self.rows else {}
+
+
+SEGMENT = ["part", "segment", "path", "offset", "size", "n_tokens"]
+_SEGMENT_TYPE = "part bigint, segment bigint, path string, offset bigint, size bigint, n_tokens bigint"
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None = None, end_id: int = 1) -> DataFrame:
     """Writes the ids of all documents in ascending doc_id order; returns the segments.
 
@@ -166,56 +223,61 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
     Each text gets end_id as its last id; null texts count as empty. Files go to
     ``folder``, a new one in the shared folder by default. The result has a row
     per segment: part and segment (their order), path, offset, size, n_tokens.
-    A repeated task writes a file of its own, and only files that the result
-    names belong to the output.
+
+    Documents are encoded once, into plain segments in the shared folder, and
+    their ids counted; with the code known, the segments are written anew. A
+    repeated task writes files of its own, and only those the result names count.
     """
     spark = docs.sparkSession
-    folder = folder or new_work_path(spark, "token-files")
+    folder, plain = folder or new_work_path(spark, "token-files"), new_work_path(spark, "plain-tokens")
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast({"tokenizer": file.read()})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = _token_reader(shared, end_id)
-        total = np.zeros(0, np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read, parts, total = _token_reader(shared, end_id), _Parts(plain), np.zeros(0, np.int64)
+        part = TaskContext.get().partitionId()
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                found = np.bincount(read(part["text"])[1], minlength=len(total))
+            for piece in text_slices(batch, "text"):
+                bounds, ids = read(piece["text"])
+                found = np.bincount(ids, minlength=len(total))
                 found[:len(total)] += total
                 total = found
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
+                narrow = np.uint16 if ids.max(initial=0) < 1 << 16 else np.uint32
+                parts.add(part, _segment(piece["doc_id"], bounds, np.zeros(0, np.int64), ids.astype(narrow)), len(ids))
+        if made := parts.batch():
+            used = np.flatnonzero(total)
+            counts = [[]] * (len(parts.rows) - 1)
+            made["ids"] = pa.array([*counts, used], pa.list_(pa.int64()))
+            made["counts"] = pa.array([*counts, total[used]], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_pydict(made)
 
-    rows = docs.select("text").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(max((r.id for r in rows), default=0) + 1, np.int64)
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    encoded = cut_lineage(ordered.mapInArrow(encode, _SEGMENT_TYPE + ", ids array<bigint>, counts array<bigint>"), "plain-segments")
+    rows = (encoded.select(F.explode(F.arrays_zip("ids", "counts")).alias("c")).groupBy("c.ids")
+                   .agg(F.sum("c.counts").alias("n")).collect())
+    counts = np.zeros(max((r.ids for r in rows), default=0) + 1, np.int64)
     for r in rows:
-        counts[r.id] = r.n
+        counts[r.ids] = r.n
     lengths = code_lengths(counts)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, codes = _token_reader(shared, end_id), canonical_codes(lengths)
-        part = TaskContext.get().partitionId()
-        path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.tok"
-        system, name = _open(path)
         table = zlib.compress(lengths.tobytes())
-        file, at, made = None, 12 + len(table), []
-        for batch in batches:
-            for piece in text_slices(batch, "text"):
-                if file is None:
-                    system.create_dir(name.rsplit("/", 1)[0], recursive=True)
-                    file = system.open_output_stream(name)
-                    file.write(MAGIC + struct.pack("<I", len(table)) + table)
-                bounds, ids = read(piece["text"])
-                data = _segment(piece["doc_id"], bounds, ids, codes, lengths)
-                file.write(data)
-                made.append((part, len(made), path, at, len(data), len(ids)))
-                at += len(data)
-        if file is not None:
-            file.close()
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*made)], names=["part", "segment", "path", "offset", "size", "n_tokens"])
-
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return cut_lineage(ordered.mapInArrow(write, "part bigint, segment bigint, path string, offset bigint, size bigint, n_tokens bigint"),
-                       "token-segments")
+        codes, parts = canonical_codes(lengths), _Parts(folder, MAGIC + struct.pack("<I", len(table)) + table)
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            system, name = _open(row["path"])
+            with system.open_input_file(name) as file:
+                docs, _, data = _split(file.read_at(row["size"], row["offset"]))
+            batch = pa.ipc.open_stream(docs).read_next_batch()
+            ids = np.frombuffer(data, np.uint16 if len(data) == 2 * row["n_tokens"] else np.uint32)
+            bounds = np.concatenate([[0], np.cumsum(batch["n_tokens"].to_numpy())])
+            words, checkpoints = pack(ids, codes, lengths)
+            parts.add(row["part"], _segment(batch["doc_id"], bounds, checkpoints, words), len(ids))
+        if made := parts.batch():
+            yield pa.RecordBatch.from_pydict(made)
+
+    tasks = max(spark.sparkContext.defaultParallelism, encoded.select("part").distinct().count())
+    by_part = encoded.select(SEGMENT).repartition(tasks, "part").sortWithinPartitions("part", "segment")
+    return cut_lineage(by_part.mapInArrow(write, _SEGMENT_TYPE), "token-segments")
 
 
 def read_token_files(segments: DataFrame) -> DataFrame:
