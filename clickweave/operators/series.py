@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
+
+from clickweave.functions.ordering import floor_div
 
 # Time span of one pre-sorted chunk when a series is gathered into a list.
 CHUNK_MS = 3_600_000
@@ -61,3 +63,29 @@ def series_latest_value(points: DataFrame) -> DataFrame:
     return (points.where(F.col("key").isNotNull() & F.col("value").isNotNull())
                   .groupBy("key").agg(F.max(F.struct("ts_ms", "value")).alias("_p"))
                   .select("key", F.col("_p.ts_ms").alias("ts_ms"), F.col("_p.value").alias("value")))
+
+
+HOUR_MS = 3_600_000
+
+
+def increase_by_hour(points: DataFrame) -> DataFrame:
+    """key, hour_ms and increase: events per series and UTC hour, from running counts.
+
+    The level at a time is the largest value stored for it. A level below the one
+    before means that the counter began again from 0. Levels are compared within
+    each hour first and then between a series' hours, so that no task needs a
+    busy series' whole history.
+    """
+    levels = (points.where("key is not null and value is not null").groupBy("key", "ts_ms")
+                    .agg(F.max("value").alias("level"))
+                    .withColumn("hour_ms", floor_div(F.col("ts_ms"), HOUR_MS) * HOUR_MS))
+
+    def rise(level, before):
+        return F.when(before.isNull() | (level < before), level).otherwise(level - before)
+
+    before = F.lag("level").over(Window.partitionBy("key", "hour_ms").orderBy("ts_ms"))
+    hours = (levels.withColumn("before", before).groupBy("key", "hour_ms")
+                   .agg(F.sum(F.when(F.col("before").isNotNull(), rise(F.col("level"), F.col("before"))).otherwise(0)).alias("inner"),
+                        F.min_by("level", "ts_ms").alias("first"), F.max_by("level", "ts_ms").alias("last")))
+    last = F.lag("last").over(Window.partitionBy("key").orderBy("hour_ms"))
+    return hours.withColumn("before", last).select("key", "hour_ms", (F.col("inner") + rise(F.col("first"), F.col("before"))).alias("increase"))

@@ -6,7 +6,7 @@ buttons with a known element, a time, each seq once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickweave.model import ADD_CREDIT, BUTTON_VIEW, LOGIN, LOGOUT, SHORT_SESSION_MS
 from clickweave.operators import alerts, counters, patterns, selection
@@ -99,6 +99,13 @@ def short_session_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.short_session_alerts(click_rows(spark, data_dir), drop_repeats=True)
 
 
+def short_session_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short sessions per UTC hour of their logout."""
+    pairs = followed_by_within(spark, data_dir)
+    hour = F.floor(F.col("second_ts_ms") / 3_600_000) * 3_600_000
+    return pairs.groupBy(hour.cast("bigint").alias("hour_ms")).agg(F.count("*").alias("n_short_sessions"))
+
+
 def short_session_next(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.short_session_alerts(click_rows(spark, data_dir), selection="next", drop_repeats=True)
 

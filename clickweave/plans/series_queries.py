@@ -35,6 +35,11 @@ def series_latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.series_latest_value(series_points(spark, data_dir))
 
 
+def series_increase_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour of each series, right across counters that began again."""
+    return series.increase_by_hour(series_points(spark, data_dir))
+
+
 def series_with_value(spark: SparkSession, data_dir: str, value: int | None = DEFAULT_VALUE) -> DataFrame:
     """Every point with its value replaced."""
     return series.series_with_value(series_points(spark, data_dir), value)
