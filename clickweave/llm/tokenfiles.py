@@ -253,11 +253,21 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     encoded = cut_lineage(ordered.mapInArrow(encode, _SEGMENT_TYPE + ", ids array<bigint>, counts array<bigint>"), "plain-segments")
-    rows = (encoded.select(F.explode(F.arrays_zip("ids", "counts")).alias("c")).groupBy("c.ids")
-                   .agg(F.sum("c.counts").alias("n")).collect())
-    counts = np.zeros(max((r.ids for r in rows), default=0) + 1, np.int64)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            ids, counts = (batch[c].flatten().to_numpy() for c in ("ids", "counts"))
+            total = np.concatenate([total, np.zeros(max(0, ids.max(initial=-1) + 1 - len(total)), np.int64)])
+            np.add.at(total, ids, counts)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
+
+    rows = (encoded.select("ids", "counts").mapInArrow(add_up, "id bigint, n bigint")
+                   .groupBy("id").agg(F.sum("n").alias("n")).collect())
+    counts = np.zeros(max((r.id for r in rows), default=0) + 1, np.int64)
     for r in rows:
-        counts[r.ids] = r.n
+        counts[r.id] = r.n
     lengths = code_lengths(counts)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
