@@ -8,7 +8,6 @@ import zipfile
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyarrow import fs
 
