@@ -69,9 +69,13 @@ def train_language(docs: DataFrame, docs_per_language: int = 3000, words_per_lan
     N-grams are counted over distinct words, as they stand for words not seen.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("_n", F.row_number().over(order))
-                   .where(F.col("_n") <= docs_per_language).select("doc_id").distinct())
+    # First the lowest ids of each slice of a language, then those of the whole
+    # language: no task reads all documents of a common one.
+    chosen = known.select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(64)).alias("_slice"))
+    for group in (["lang", "_slice"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= docs_per_language)
+    chosen = chosen.select("doc_id").distinct()
 
     def count(batches):
         for batch in batches:
