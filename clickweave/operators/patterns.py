@@ -11,8 +11,8 @@ Plans, chosen so that no user, however active, lands in a single task:
   before, and the join key is (partition columns, bucket). Every qualifying
   pair meets exactly once, and a busy user's rows spread over its buckets.
 * Unbounded, every pair: the output is the product of a user's two step
-  counts, so the work is bound to the output. Keys with many first-step rows
-  are salted (``operators.skew.salted_join``) so their pairs spread evenly.
+  counts, so the work is bound to the output. Both sides of a key with many
+  pairs are cut (``operators.skew.pair_join``), so its pairs spread evenly.
 * Unbounded, next match only: a window per (key, time block) finds the next
   second-step event inside the block; a small per-block table carries the
   earliest second-step event of later blocks across block edges.
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from clickweave.functions.ordering import floor_div, follows
 from clickweave.model import ADD_CREDIT, BUTTON, CLICK_COLUMNS, LOGIN, LOGOUT, MAX_LONG, REQUEST_CARD
-from clickweave.operators.skew import ROWS_PER_SPLIT, checked_broadcast, salted_join
+from clickweave.operators.skew import BROADCAST_ROW_LIMIT, SIDE_ROWS, pair_join
 
 Step = tuple  # (kind, elem or None)
 
@@ -42,30 +42,38 @@ BLOCK_MS = 600_000
 
 PAIR_COLUMNS = [f"{side}_{c}" for side in ("a", "b") for c in CLICK_COLUMNS]
 # A key with more events than this gets blocks narrower than BLOCK_MS, sized
-# so that a block holds about this many of its events.
+# so that a block holds at most about this many of its events.
 ROWS_PER_BLOCK = 1_000_000
+# Busy keys are measured in steps of this length.
+STEP_MS = 1000
 
 
-def _block_width(events: DataFrame, keys: list[str], ts: str, block_ms: int, rows_per_block: int) -> DataFrame:
-    """events with ``_width``: block_ms, or less for a key whose events are
-    dense enough that a block_ms block would exceed rows_per_block.
+def block_width(events: DataFrame, keys: list[str], ts: str, block_ms: int = BLOCK_MS,
+                rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """events with ``_width``: block_ms, or less for a key with many events.
 
-    Only such busy keys are looked up, from a table of at most
-    rows / rows_per_block rows that is broadcast after a count proves it small.
+    The width of such a busy key follows from its fullest second, so that no
+    block, not even one in a burst, holds more than about rows_per_block of its
+    events. Only events of one millisecond cannot be parted.
     """
-    if not keys:
+    busy = (events.groupBy(*keys).agg(F.count("*").alias("_n"))
+                  .where(F.col("_n") > rows_per_block).select(*keys, F.lit(True).alias("_busy")))
+    n_busy = busy.count()
+    if not n_busy:
         return events.withColumn("_width", F.lit(block_ms).cast("long"))
-    busy = (events.groupBy(*keys)
-                  .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
-                  .where(F.col("_n") > rows_per_block)
-                  .select(*keys, F.greatest(F.lit(1), F.floor((F.col("_hi") - F.col("_lo") + 1)
-                                                          * rows_per_block / F.col("_n"))).cast("long")
-                           .alias("_busy_width")))
-    side = checked_broadcast(busy)
-    joined = events.join(side if side is not None else busy, keys, "left")
-    return (joined.withColumn("_width", F.least(F.coalesce("_busy_width", F.lit(block_ms)), F.lit(block_ms))
-                                         .cast("long"))
-                  .drop("_busy_width"))
+
+    def small(side: DataFrame) -> DataFrame:
+        return F.broadcast(side) if n_busy <= BROADCAST_ROW_LIMIT else side
+
+    candidates = events.join(small(busy), keys, "left_semi") if keys else events
+    steps = candidates.groupBy(*keys, floor_div(F.col(ts), STEP_MS).alias("_step")).agg(F.count("*").alias("_n"))
+    fullest = F.max("_n")
+    widths = steps.groupBy(*keys).agg(
+        F.when(fullest > rows_per_block, 1)
+         .otherwise(F.least(F.lit(block_ms), STEP_MS * F.floor(rows_per_block / fullest)))
+         .cast("long").alias("_busy_width"))
+    joined = events.join(small(widths), keys, "left") if keys else events.crossJoin(F.broadcast(widths))
+    return joined.withColumn("_width", F.coalesce("_busy_width", F.lit(block_ms).cast("long"))).drop("_busy_width")
 
 
 def _step_filter(step: Step) -> Column:
@@ -94,7 +102,7 @@ def _pair_select(a: str = "a", b: str = "b") -> list[Column]:
 def followed_by(clicks: DataFrame, first: Step = ADD_CREDIT_STEP, second: Step = REQUEST_CARD_STEP,
                 partition_by: list[str] | tuple = ("user_id",), within_ms: int | None = None,
                 selection: str = "all", block_ms: int = BLOCK_MS,
-                rows_per_split: int = ROWS_PER_SPLIT, drop_repeats: bool = False,
+                rows_per_split: int = SIDE_ROWS, drop_repeats: bool = False,
                 rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Pairs (a, b) of a first-step event a and a second-step event b after it.
 
@@ -119,28 +127,31 @@ def followed_by(clicks: DataFrame, first: Step = ADD_CREDIT_STEP, second: Step =
     b = _side(clicks, second, "b", partition_by)
     pkeys = [f"_p{i}" for i in range(len(partition_by))]
     if within_ms is not None:
-        return _bounded(a, b, pkeys, within_ms, selection, drop_repeats)
+        return _bounded(a, b, pkeys, within_ms, selection, drop_repeats, rows_per_split)
     if selection == "next":
         return _next_unbounded(a, b, pkeys, block_ms, rows_per_block)
-    return (salted_join(a, b, pkeys, condition=_follows(), split_hash=["a_seq"], rows_per_split=rows_per_split)
-            .select(*_pair_select()))
+    return pair_join(a, b, pkeys, _follows(), "a_seq", "b_seq", rows_per_split).select(*_pair_select())
 
 
 def _bounded(a: DataFrame, b: DataFrame, pkeys: list[str], within_ms: int, selection: str,
-             drop_repeats: bool = False) -> DataFrame:
+             drop_repeats: bool = False, rows_per_split: int = SIDE_ROWS) -> DataFrame:
     a = a.withColumn("_k", floor_div(F.col("a_ts_ms"), within_ms))
     own = floor_div(F.col("b_ts_ms"), within_ms)
     b = b.withColumn("_k", F.explode(F.array(own, own - 1)))
-    if drop_repeats:
+    if drop_repeats and not pkeys:
+        a, b = a.distinct(), b.distinct()
+    elif drop_repeats:
         # Copies of a click share its join key, so after hashing on the key a
         # distinct needs no shuffle of its own, and the join reuses the layout.
         a = a.repartition(*pkeys, "_k").distinct()
         b = b.repartition(*pkeys, "_k").distinct()
-    cond = (F.col("a._k") == F.col("b._k")) & _follows() & \
-        (F.col("b.b_ts_ms") - F.col("a.a_ts_ms") < F.lit(within_ms))
-    for k in pkeys:
-        cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
-    pairs = a.alias("a").join(b.alias("b"), cond, "inner")
+    cond = _follows() & (F.col("b.b_ts_ms") - F.col("a.a_ts_ms") < F.lit(within_ms))
+    if pkeys:
+        for k in [*pkeys, "_k"]:
+            cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
+        pairs = a.alias("a").join(b.alias("b"), cond, "inner")
+    else:  # across users a bucket grows with the traffic
+        pairs = pair_join(a, b, ["_k"], cond, "a_seq", "b_seq", rows_per_split)
     if selection == "all":
         return pairs.select(*_pair_select())
     # Every candidate of one first-step event sits in its (keys, bucket) group,
@@ -161,7 +172,7 @@ def _next_unbounded(a: DataFrame, b: DataFrame, pkeys: list[str], block_ms: int,
                    a_struct.alias("_a"), F.lit(None).cast(_struct_type(b, "b")).alias("_b"))
            .unionByName(b.select(*pkeys, F.col("b_ts_ms").alias("_ts"), F.col("b_seq").alias("_seq"),
                                  F.lit(None).cast(_struct_type(a, "a")).alias("_a"), b_struct.alias("_b"))))
-    ev = _block_width(ev, pkeys, "_ts", block_ms, rows_per_block)
+    ev = block_width(ev, pkeys, "_ts", block_ms, rows_per_block)
     ev = ev.withColumn("_blk", floor_div(F.col("_ts"), F.col("_width"))).drop("_width")
     # The next second-step event inside the block, scanning backwards in time.
     later = (Window.partitionBy(*pkeys, "_blk").orderBy(F.col("_ts").desc(), F.col("_seq").desc())
@@ -214,7 +225,7 @@ def count_followed_pairs(clicks: DataFrame, first: Step, second: Step,
         probes = probes.unionByName(b.select(*pk, (F.col("ts_ms") - F.lit(within_ms)).alias("ts_ms"),
                                              F.lit(MAX_LONG).alias("seq"), F.lit(0).alias("_a"),
                                              F.lit(-1).alias("_sign")))
-    ev = _block_width(a.unionByName(probes), partition_by, "ts_ms", block_ms, rows_per_block)
+    ev = block_width(a.unionByName(probes), partition_by, "ts_ms", block_ms, rows_per_block)
     ev = ev.withColumn("_blk", floor_div(F.col("ts_ms"), F.col("_width"))).drop("_width")
     w = (Window.partitionBy(*partition_by, "_blk").orderBy("ts_ms", "seq", F.col("_a").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Two tools, both behind explicit size checks:
+Three tools, all behind explicit size checks:
 
 * ``checked_broadcast``: broadcast a side only after counting it, so the
   broadcast size is proven rather than assumed; beyond the limit the caller
@@ -10,6 +10,8 @@ Two tools, both behind explicit size checks:
   salts and copy the other side's rows of the hot key to every salt. Cold keys
   keep salt 0, so they join as before. The hot-key table has at most
   ``rows / rows_per_split`` rows and is itself broadcast only after a count.
+* ``pair_join``: for joins that list all pairs of a key's rows. Both sides of a
+  hot key are cut, so that a task compares at most about side_rows ** 2 pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 # Target number of split-side rows per salt bucket of a hot key.
 ROWS_PER_SPLIT = 1_000_000
+# Rows of each side of a hot key that meet in one task of a join of all pairs.
+SIDE_ROWS = 10_000
 
 SALT = "_salt"
 SPLITS = "_splits"
@@ -66,3 +70,37 @@ def salted_join(split: DataFrame, copy: DataFrame, keys: list[str], condition: C
     if condition is not None:
         cond = cond & condition
     return a.join(b, cond, how)
+
+
+def pair_join(a: DataFrame, b: DataFrame, keys: list[str], condition: Column, a_hash: str, b_hash: str,
+              side_rows: int = SIDE_ROWS) -> DataFrame:
+    """Inner join of a and b (so aliased) on keys, with both sides of hot keys cut.
+
+    A key is hot when its pairs exceed side_rows ** 2 or its rows ROWS_PER_SPLIT.
+    Its rows are dealt by a_hash and b_hash to a grid with about side_rows rows
+    of each side in a cell; every pair meets in exactly one cell. Without keys
+    all rows form one group.
+    """
+    def cuts(n: str) -> Column:
+        return F.ceil(F.col(n) / side_rows).cast("int")
+
+    if keys:
+        sizes = (a.groupBy(*keys).agg(F.count("*").alias("_na"))
+                  .join(b.groupBy(*keys).agg(F.count("*").alias("_nb")), keys)
+                  .where((F.col("_na").cast("double") * F.col("_nb") > side_rows ** 2)
+                         | (F.col("_na") + F.col("_nb") > ROWS_PER_SPLIT))
+                  .select(*keys, cuts("_na").alias("_cuts_a"), cuts("_nb").alias("_cuts_b")))
+        hot = checked_broadcast(sizes) or sizes
+        a, b = (side.join(hot, keys, "left").fillna(1, ["_cuts_a", "_cuts_b"]) for side in (a, b))
+    else:
+        n_a, n_b = (F.lit(max(1, -(-side.count() // side_rows))) for side in (a, b))
+        a, b = (side.withColumn("_cuts_a", n_a).withColumn("_cuts_b", n_b) for side in (a, b))
+
+    def dealt(side: DataFrame, own: str, other: str, by: str) -> DataFrame:
+        return (side.withColumn(f"_cell_{own}", F.pmod(F.xxhash64(by), F.col(f"_cuts_{own}")).cast("int"))
+                    .withColumn(f"_cell_{other}", F.explode(F.sequence(F.lit(0), F.col(f"_cuts_{other}") - 1)))
+                    .drop("_cuts_a", "_cuts_b"))
+
+    for k in [*keys, "_cell_a", "_cell_b"]:
+        condition = condition & (F.col(f"a.{k}") == F.col(f"b.{k}"))
+    return dealt(a, "a", "b", a_hash).alias("a").join(dealt(b, "b", "a", b_hash).alias("b"), condition)

@@ -2,12 +2,14 @@
 
 Each statement reads the tables as views named after them (click_events,
 click_topic, series_points, dash_requests) and returns the job's rows in
-the job's columns, in no particular order.
+the job's columns, in no particular order. ``{{name}}`` in a statement stands for
+the statement of that name.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -30,7 +32,7 @@ SAME_ROWS_AS = {
 
 def expected_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{SAME_ROWS_AS.get(name, name)}.sql")) as fh:
-        return fh.read()
+        return re.sub(r"\{\{(\w+)\}\}", lambda other: expected_sql(other[1]), fh.read())
 
 
 def batch_expected_names() -> list[str]:

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickweave.model import ADD_CREDIT, BUTTON_VIEW, CLICK_COLUMNS, DEFAULT_TOPIC
-from clickweave.operators import alerts, counters, selection
+from clickweave.operators import alerts, counters, selection, sessions
 from clickweave.operators.ordering import out_of_order_events as find_out_of_order
 from clickweave.plans.inputs import decoded_topic, topic_records
 from clickweave.session import cut_lineage, new_work_path
@@ -84,7 +84,10 @@ def quarantine_bad_clicks(spark: SparkSession, data_dir: str, topic: str = DEFAU
 
 
 def landed_clicks(spark: SparkSession, data_dir: str, topic: str, work: str) -> DataFrame:
-    return read_landed(spark, ingest(decoded_topic(spark, data_dir, topic, with_raw=True), os.path.join(work, "ingest")), "clean")
+    """The topic's valid clicks, written once below work; failed records are left out."""
+    path = os.path.join(work, "clicks")
+    topic_source.valid_clicks(decoded_topic(spark, data_dir, topic)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def sql_button_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
@@ -133,3 +136,13 @@ def queryable_counter_job(spark: SparkSession, data_dir: str, topic: str = DEFAU
     counters.running_counts(clicks).write.mode("overwrite").partitionBy("key").parquet(history)
     counters.kind_totals(clicks).write.mode("overwrite").parquet(os.path.join(work, "totals"))
     return spark.read.parquet(history).select("seq", "key", "ts_ms", "value")
+
+
+def user_sessions_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Each user's sessions from login to logout, with button clicks and credit intent."""
+    return sessions.user_sessions(cut_lineage(dedupe_click_events(spark, data_dir, topic), "session-clicks"))
+
+
+def credit_funnel_by_day(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per day: sessions, those with an AddCredit click, and those that go on to RequestCard."""
+    return sessions.credit_funnel(user_sessions_job(spark, data_dir, topic))

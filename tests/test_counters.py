@@ -53,3 +53,12 @@ def test_running_counts_drop_copies(spark):
     copies = clicks(spark, GOLDEN + [GOLDEN[1], GOLDEN[4], GOLDEN[4]])
     got = counters.running_counts(copies, seq_block=2, drop_repeats=True)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, counters.running_counts(clicks(spark)).collect()))
+
+
+def test_blocks_hold_a_bounded_number_of_rows(spark):
+    """Two distant clusters of seq do not end up in one block each."""
+    seqs = spark.range(5000).union(spark.range(10 ** 12, 10 ** 12 + 5000)).withColumnRenamed("id", "seq")
+    width = counters.seq_block_for(seqs, rows_per_block=1000)
+    assert seqs.groupBy(F.floor(F.col("seq") / width)).count().agg(F.max("count")).first()[0] <= 1000
+    sparse = seqs.select((F.col("seq") * 100).alias("seq"))
+    assert counters.seq_block_for(sparse, rows_per_block=1000) == 100_000

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweave.model import CLICK_SCHEMA
 from clickweave.operators import alerts, patterns
+from clickweave.operators.skew import pair_join
 from fixtures import GOLDEN, brute_next, brute_pairs, clicks
 
 LOGIN, LOGOUT = ("login", None), ("logout", None)
@@ -123,3 +124,22 @@ def test_repeated_rows_dropped_on_the_join_shuffle(spark):
         assert got == brute_pairs(GOLDEN, LOGIN, LOGOUT, bool(part), within=5000)
         got = pairs(patterns.followed_by(df, ADD, CARD, part, drop_repeats=True))
         assert got == brute_pairs(GOLDEN, ADD, CARD, bool(part))
+
+
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_pair_join_bounds_the_pairs_of_a_task(spark, keys):
+    """One dominant key: every pair is found once, in cells of limited size."""
+    a = spark.range(300).select(F.lit("u").alias("k"), F.col("id").alias("x"))
+    b = spark.range(200).select(F.lit("u").alias("k"), F.col("id").alias("y"))
+    joined = pair_join(a, b, keys, F.lit(True), "x", "y", side_rows=50)
+    assert joined.select("x", "y").distinct().count() == joined.count() == 60_000
+    cells = joined.groupBy("a._cell_a", "a._cell_b").count()
+    assert cells.count() == 24 and cells.agg(F.max("count")).first()[0] < 3 * 50 * 50
+
+
+def test_block_width_follows_the_fullest_second(spark):
+    """A burst after one early event is cut by its own density."""
+    burst = spark.range(10_000).select(F.lit("u").alias("user_id"), (F.col("id") + 10 ** 12).alias("ts_ms"))
+    early = spark.createDataFrame([("u", 0), ("v", 5)], "user_id string, ts_ms long")
+    events = patterns.block_width(burst.union(early), ["user_id"], "ts_ms", 600_000, 2000)
+    assert {(r.user_id, r._width) for r in events.distinct().collect()} == {("u", 2000), ("v", 600_000)}
