@@ -23,15 +23,14 @@ def json_string(c: Column) -> Column:
 
 
 def wrapped_json(text: Column) -> Column:
-    """JSON text as the first element of an array that ends in 0, parsed to a
-    VARIANT. Spark's parser ignores what follows the first JSON value; wrapped,
-    such text breaks the array or adds elements, which is_one_object sees."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    """JSON text as the first element of an array that ends in the text's hash,
+    parsed to a VARIANT. Spark's parser ignores what follows the first JSON value;
+    wrapped, such text breaks the array or moves the hash, which is_one_object sees."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
 def is_one_object(text: Column, wrapped: Column) -> Column:
-    """Whether the text is exactly one JSON object: it opens with a brace and
-    left the array of wrapped_json with its two elements."""
+    """Whether the text is exactly one JSON object: it opens with a brace and the
+    array of wrapped_json has the text's hash right behind its first value."""
     opens = text.rlike(r"\A[ \t\n\r]*\{")
-    two = F.schema_of_variant(wrapped).startswith("ARRAY") & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
-    return F.coalesce(opens & two, F.lit(False))
+    return F.coalesce(opens & (F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text)), F.lit(False))

@@ -53,7 +53,11 @@ def series_with_key(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
 
 def series_to_text(spark: SparkSession, data_dir: str, keyed: bool = True,
                    out_dir: str | None = None) -> DataFrame:
-    """Writes the points as a text folder, one line each, and reads it back."""
-    out_dir = out_dir or new_work_path(spark, "series-text")
-    series.series_to_text(series_points(spark, data_dir), keyed).write.mode("overwrite").text(out_dir)
-    return spark.read.text(out_dir).withColumnRenamed("value", "line")
+    """Writes the points as a text folder, one line each, and returns the lines.
+
+    They are not read back from the folder: a key that holds a line break would
+    come back as several rows.
+    """
+    lines = series.series_to_text(series_points(spark, data_dir), keyed)
+    lines.write.mode("overwrite").text(out_dir or new_work_path(spark, "series-text"))
+    return lines

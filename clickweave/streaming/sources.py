@@ -16,6 +16,10 @@ def file_stream(spark: SparkSession, folder: str, schema, pattern: str,
     A name may be a file or a table's folder of part files, as large tables are
     stored. Files are taken in arrival order, so rows keep their order file by file.
     """
+    if not set(pattern) & set("*?[{"):
+        # Spark takes a path without a wildcard for the folder that holds the
+        # table, which a single file is not; this pattern matches only that name.
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clickweave.model import SERIES_SCHEMA
 from clickweave.operators import counters, dashboard, series
+from clickweave.plans import series_queries
 from clickweave.sources.requests import decode_requests
 from fixtures import clicks
 
@@ -38,7 +39,7 @@ def test_intervals_and_bad_fields(spark):
     bodies = []
     for interval in ["10s", "250ms", "0s", "1m", "1.5s", "10", "s", "-5s", "", "10S"]:
         bodies.append(dict(SAMPLE, interval=interval))
-    bodies.append(dict(SAMPLE, range={"from": "2015-12-22T03:00:00.000Z", "to": "x"}))
+    bodies.append(dict(SAMPLE, range={"from": "2026-02-03T03:00:00.000Z", "to": "x"}))
     bodies.append(dict(SAMPLE, range={"from": "2026-02-30T00:00:00.000Z"}))
     bodies.append(dict(SAMPLE, targets="logout"))
     bodies.append(dict(SAMPLE, targets=[{"refId": "A", "target": 5}]))
@@ -49,7 +50,7 @@ def test_intervals_and_bad_fields(spark):
     rows = {r.request_id: r for r in decode_requests(requests(spark, bodies)).collect()}
     assert [rows[i].interval_ms for i in range(3)] == [10000, 250, 0]
     assert [rows[i].error for i in range(3, 10)] == ["bad_interval"] * 7
-    assert (rows[10].from_ms, rows[10].to_ms, rows[10].error) == (1450753200000, None, None)
+    assert (rows[10].from_ms, rows[10].to_ms, rows[10].error) == (1770087600000, None, None)
     assert rows[11].error == "bad_from"
     assert rows[12].error == "bad_targets" and rows[13].error == "bad_targets"
     assert rows[14].error == "bad_max_points" and rows[15].error == "bad_max_points"
@@ -78,14 +79,14 @@ def test_downsample_and_limit_whole_history(spark):
 def test_responses_json(spark):
     bodies = [dict(SAMPLE, targets=[{"refId": "A", "target": "login"}, {"refId": "B", "target": "login"}]),
               dict(SAMPLE, targets=[]),
-              dict(SAMPLE, targets=[{"refId": "A", "target": "piper"}, {"refId": "B", "target": "größe"}]),
+              dict(SAMPLE, targets=[{"refId": "A", "target": "no such series"}, {"refId": "B", "target": "größe"}]),
               dict(SAMPLE, interval="1m")]
     out = {r.request_id: r for r in dashboard.encode_responses(decode_requests(requests(spark, bodies)),
                                                                golden_points(spark)).collect()}
     assert out[0].response == ('[{"target":"login","datapoints":[[1,1000],[2,2000],[3,20000]]},'
                                '{"target":"login","datapoints":[[1,1000],[2,2000],[3,20000]]}]')
     assert out[1].response == "[]"
-    assert out[2].response == '[{"target":"piper","datapoints":[]},{"target":"größe","datapoints":[]}]'
+    assert out[2].response == '[{"target":"no such series","datapoints":[]},{"target":"größe","datapoints":[]}]'
     assert out[3].response is None and out[3].error == "bad_interval"
 
 
@@ -142,3 +143,11 @@ def test_request_body_is_one_object_and_huge_limits_keep_all(spark):
     found = {r.request_id: r for r in decode_requests(df).collect()}
     assert found[0].max_points > 10 ** 18 and found[1].max_points == 2 and found[2].max_points < 0
     assert [found[i].error for i in (3, 4)] == ["bad_json"] * 2
+
+
+def test_text_export_keeps_one_row_per_point(spark, tmp_path):
+    points = spark.createDataFrame([("a\nb", 5, 1), ("a\nb", 5, 1), (None, 6, None)], SERIES_SCHEMA)
+    points.write.parquet(str(tmp_path / "series_points.parquet"))
+    lines = series_queries.series_to_text(spark, str(tmp_path), out_dir=str(tmp_path / "text"))
+    assert sorted(r.line for r in lines.collect()) == ["5,a\nb,1", "5,a\nb,1", "6,null,null"]
+    assert spark.read.text(str(tmp_path / "text")).count() == 5

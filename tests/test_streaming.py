@@ -199,3 +199,12 @@ def test_button_alert_and_counter_streams_resume(spark, folders):
     assert rows_of(found["c"], ["seq", "key", "value"]) == [(0, "login", 1), (1024, "button", 1), (2048, "logout", 1),
                                                             (3072, "button", 2), (4096, "button", 3)]
     assert rows_of(found["r"], ["key", "n"]) == [("button", 3), ("login", 1), ("logout", 1)]
+
+
+def test_streams_read_tables_stored_as_single_files(spark, small_dir):
+    for stream, batch, columns in (
+            (sq.stream_kind_totals, click_queries.kind_totals, ["key", "n", "max_ts_ms"]),
+            (sq.stream_ingest_click_topic, topic_queries.ingest_click_topic, ["seq", "user_id", "ts_ms"]),
+            (sq.stream_query_series, dashboard_queries.state_server_query_job, ["request_id", "response"])):
+        found = sorted(map(str, stream(spark, small_dir).select(columns).collect()))
+        assert found and found == sorted(map(str, batch(spark, small_dir).select(columns).collect()))

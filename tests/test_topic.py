@@ -100,7 +100,8 @@ def test_encode_then_decode_is_identity(spark):
 
 def test_exactly_one_json_object_is_a_click(spark):
     good = '{"user_id":"00000000-0000-0000-0000-000000000001","kind":"login","ts_ms":5}'
-    texts = [good, f"  {good}\n", f"{good} junk", good + good, f"{good},{good}", f"{good},0", f"{good}],[0", f"[{good}]"]
+    texts = [good, f"  {good}\n", f"{good} junk", good + good, f"{good},{good}", f"{good},0", f"{good}],[0", f"[{good}]",
+             f"{good},0] junk", f"{good}] junk"]
     rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "seq bigint, value binary")
     found = {r.seq: r.error for r in decode_clicks(rows).collect()}
-    assert [found[i] for i in range(len(texts))] == [None, None] + ["bad_json"] * 6
+    assert [found[i] for i in range(len(texts))] == [None, None] + ["bad_json"] * 8
