@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from clickweave.llm.alignment import align_tokenizers
 from clickweave.llm.decontamination import benchmark_hits
 from clickweave.llm.embeddings import near_vectors
 from clickweave.llm.labelled import fold
@@ -16,9 +17,13 @@ from clickweave.llm.sentencepiece import encode_texts
 from clickweave.llm.simhash import near_duplicates
 from clickweave.llm.tokenfiles import read_token_files, write_token_files
 from clickweave.llm.toxicity import score_toxicity, train_toxicity
+from clickweave.llm.urls import ALLOW, BLOCK, Rule, filter_urls
 from clickweave.llm.warc import read_archives, write_archives
 from clickweave.session import read_table
 
+# Domains and sections that are left out, and exceptions from them.
+URL_RULES = [Rule(BLOCK, "net"), Rule(ALLOW, "example.net", "/en/"), Rule(BLOCK, "example.com", "/de/"), Rule(ALLOW, "org", "/fr/")]
+
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document; labels of one document in five are held out."""
@@ -90,3 +95,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of nearly parallel vectors of the same label among all embeddings."""
     return near_vectors(read_table(spark, data_dir, "embeddings"), least=0.98)
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model match in every
+    document. The files are byte_bpe_50k.json and piece_bpe_32k.model in the folder
+    TOKENIZER_DIR unless another is given."""
+    files = (os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokenizers(read_table(spark, data_dir, "documents"), *files)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by rules for its url or else by its host's place among the links."""
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
