@@ -109,7 +109,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule], margin: float = 0.25) -> Da
         *[(F.count_if(F.col("verdict") == v) / F.count("*")).alias(v) for v in (ALLOW, BLOCK)])
     seeds = covered.select("host", F.explode(F.create_map(*[x for v in (ALLOW, BLOCK) for x in (F.lit(v), F.col(v))])).alias("side", "seed"))
     seeds = cut_lineage(seeds.where("seed > 0"), "seed-hosts")
-    ranks = received_rank(sides, seeds).unionAll(seeds.where(F.col("side") == ALLOW))
+    ranks = received_rank(sides, seeds).unionAll(seeds.where(F.col("side") == ALLOW).select("side", "host", "seed"))
     signed = F.when(F.col("side") == BLOCK, F.col("received")).otherwise(-F.col("received"))
     blocked = ranks.groupBy("host").agg(F.sum(signed).alias("excess")).where(F.col("excess") > margin).select("host")
     return salted_join(judged, blocked, ["host"], split_hash=["page_id"], how="left", split_alias="p", copy_alias="h").select(
