@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +34,8 @@ LOOSE_SPACE = r" ([\pZ\t-\r\x{85}]|$)"
 SECOND_IDS = 1 << 20
 # Pair counts that a task holds at a time, 17 bytes each.
 PAIRS_AT_ONCE = 2_000_000
+# Text bytes aligned at a time, some hundred bytes of memory each.
+ALIGNED_BYTES = 1 << 20
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 _TEXT_TYPE = ("text_key string, n_docs bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
@@ -105,10 +107,11 @@ def _flat(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 class _Side:
     """One tokenizer in a worker: ids of texts, by words where texts allow it."""
+    remembered = 400_000
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], vocabulary: Vocabulary):
         self.encode, self.vocabulary = encode, vocabulary
-        self.words = WordTokens(lambda words: _flat(encode(words.to_pylist())))
+        self.words = WordTokens(lambda words: _flat(encode(words.to_numpy(zero_copy_only=False).tolist())), self.remembered)
 
     def read(self, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
         """Token bounds per text, and all ids."""
@@ -128,15 +131,17 @@ class _Side:
         return same
 
 
+@cache
+def _decimals(n: int) -> np.ndarray:
+    """The digits of 0 to n - 1 as bytes, a row each, filled up with zero bytes."""
+    return np.arange(n).astype(bytes).view(np.uint8).reshape(n, -1)
+
+
 def _written(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Decimal ids, each followed by the character in ``ends`` (0 for none), as
     bytes, and the length of each."""
-    width = len(str(int(ids.max(initial=0))))
-    digits = ids[:, None] // 10 ** np.arange(width - 1, -1, -1) % 10
-    shown = np.maximum.accumulate(digits > 0, axis=1)
-    shown[:, -1] = True
-    text = np.column_stack([digits + 48, ends]).astype(np.uint8)
-    shown = np.column_stack([shown, ends > 0])
+    text = np.column_stack([_decimals(1 << int(ids.max(initial=1)).bit_length())[ids], ends.astype(np.uint8)])
+    shown = text > 0
     return text[shown], shown.sum(axis=1)
 
 
@@ -263,7 +268,7 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, wit
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = kept_in_worker(shared, lambda files: (_Side(*byte_level_tokenizer(files["a"])), _Side(*piece_tokenizer(files["b"]))))
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", ALIGNED_BYTES):
                 loose = pc.match_substring_regex(_spaced(part["text"]), LOOSE_SPACE)
                 for by_word, rows in ((True, part.filter(pc.invert(loose))), (False, part.filter(loose))):
                     if rows.num_rows:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from clickweave.llm.arrow import ranges
 
-# Words whose tokens a worker remembers, some 40 bytes each.
-CACHE_WORDS = 1_000_000
+# Words whose tokens a worker remembers, some 150 bytes each.
+CACHE_WORDS = 600_000
 
 
 class WordTokens:
@@ -23,20 +23,20 @@ class WordTokens:
 
     def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], limit: int = CACHE_WORDS):
         self.encode, self.limit = encode, limit
-        self.words = pa.array([], pa.string())
+        self.places: dict[str, int] = {}
         self.lengths, self.tokens = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and number of each word's tokens in the array returned last."""
-        at = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
+        texts = words.to_numpy(zero_copy_only=False)
+        at = np.fromiter(map(self.places.get, texts, repeat(-1)), np.int64, len(texts))
         new = np.flatnonzero(at < 0)
         lengths, tokens = self.encode(words.take(pa.array(new)))
         all_lengths = np.concatenate([self.lengths, lengths.astype(np.int32)])
         all_tokens = np.concatenate([self.tokens, tokens.astype(np.int32)])
-        at = at.astype(np.int64)
         at[new] = len(self.lengths) + np.arange(len(new))
-        if len(self.words) + len(new) <= self.limit:
-            self.words = pa.concat_arrays([self.words, words.take(pa.array(new))])
+        if len(self.places) + len(new) <= self.limit:
+            self.places.update(zip(texts[new], at[new].tolist()))
             self.lengths, self.tokens = all_lengths, all_tokens
         starts = np.cumsum(all_lengths, dtype=np.int64) - all_lengths
         return starts[at], all_lengths[at].astype(np.int64), all_tokens
