@@ -1,18 +1,12 @@
-"""Counters on a stream: running-count points, per-kind totals and their state.
+"""Counters on a stream: running-count points, and totals per kind.
 
-Two queries share one click source:
+A batch's counts are a blocked running count (many tasks, not one per kind) on top
+of the totals of earlier batches, so they continue across batches and restarts. The
+totals are the job's state: a small snapshot per batch in its checkpoint folder, which
+others can read at any time, also while the job runs.
 
-* the points query appends one running-count point per click to a history
-  laid out by key. Inside each micro-batch the counts are a blocked running
-  count (many tasks, not one per kind); the totals of earlier batches come
-  from a per-batch snapshot, so counts continue across batches and restarts.
-* the totals query is a streaming aggregation (count and largest time per
-  kind, pre-aggregated before its shuffle). Its state lives in the checkpoint
-  and can be read from outside with Spark's state data source, while the
-  query runs or after it stopped; each batch's updated keys are also merged
-  into a totals table.
-
-Both drop repeated seq values across micro-batches with streaming dedupe.
+Points are appended to a history laid out by key. As every batch adds small files, the
+history can be compacted into few sorted ones (see streaming.store).
 """
 
 from __future__ import annotations
@@ -20,11 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickweave.operators.counters import kind_totals, running_counts
-from clickweave.streaming.batches import (read_batches, read_parquet_or_none, run_to_end, snapshot_before, sub,
-                                          write_batch, latest_snapshot)
+from clickweave.sources.clicks import canonical_clicks
+from clickweave.streaming.batches import (BATCH, Sink, latest_snapshot, read_batches, read_parquet_or_none, snapshot_before,
+                                          sub, write_batch, write_snapshot)
+from clickweave.streaming.ingest import clean_rows
+from clickweave.streaming.seen import drop_seen, with_ranges
+from clickweave.streaming.store import current, publish, read_current
 
 TOTAL_COLUMNS = ["key", "n", "max_ts_ms"]
 POINT_COLUMNS = ["seq", "key", "ts_ms", "value"]
+POINTS = "seq bigint, key string, ts_ms bigint, value bigint"
 
 
 def add_prior_totals(points: DataFrame, prior: DataFrame | None) -> DataFrame:
@@ -50,96 +49,62 @@ def merge_totals(prior: DataFrame | None, delta: DataFrame) -> DataFrame:
                          F.greatest("p.max_ts_ms", "d.max_ts_ms").alias("max_ts_ms")))
 
 
-def points_batch_writer(history: str, snapshots: str):
-    """foreachBatch function: running-count points of one batch of clicks."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prior = snapshot_before(spark, snapshots, batch_id, TOTAL_COLUMNS)
-        clicks = batch.persist()
-        points = add_prior_totals(running_counts(clicks), prior)
-        write_batch(points, history, batch_id, partition_by=["key"])
-        write_batch(merge_totals(prior, kind_totals(clicks)), snapshots, batch_id)
-        clicks.unpersist()
-    return write
+def _totals(work: str) -> str:
+    return sub(work, "checkpoint", "totals")
 
 
-def totals_batch_writer(table: str):
-    """foreachBatch function: merges a batch's updated totals into the table."""
-    def write(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        prior = snapshot_before(spark, table, batch_id, TOTAL_COLUMNS)
-        merged = updated.select(*TOTAL_COLUMNS)
-        if prior is not None:
-            merged = prior.join(updated.select("key"), "key", "left_anti").unionByName(merged)
-        write_batch(merged, table, batch_id)
+def counter_sink(work: str, with_points: bool = True) -> Sink:
+    """Adds a batch to the totals and, unless only those are wanted, its points to the history."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        clicks = clean_rows(rows) if "outcome" in rows.columns else rows
+        prior = snapshot_before(rows.sparkSession, _totals(work), batch_id, TOTAL_COLUMNS)
+        if with_points:
+            write_batch(add_prior_totals(running_counts(clicks), prior), sub(work, "history"), batch_id, partition_by=["key"])
+        write_snapshot(merge_totals(prior, kind_totals(clicks)), _totals(work), batch_id)
     return write
 
 
-def start_points_query(clicks: DataFrame, work: str, name: str = "points"):
-    """Running-count points of a stream of valid clicks (repeated seq dropped)."""
-    return (clicks.dropDuplicates(["seq"]).writeStream
-            .foreachBatch(points_batch_writer(sub(work, "history"), sub(work, "point_totals")))
-            .option("checkpointLocation", sub(work, "checkpoints", name)))
-
-
-def start_totals_query(clicks: DataFrame, work: str, name: str = "totals"):
-    """Per-kind totals kept as streaming state and merged into a totals table."""
-    totals = (clicks.dropDuplicates(["seq"])
-                    .select(F.col("kind").alias("key"), "ts_ms")
-                    .groupBy("key")
-                    .agg(F.count(F.lit(1)).alias("n"), F.max("ts_ms").alias("max_ts_ms")))
-    return (totals.writeStream.outputMode("update")
-            .foreachBatch(totals_batch_writer(sub(work, "totals")))
-            .option("checkpointLocation", sub(work, "checkpoints", name)))
+def read_totals(spark: SparkSession, work: str) -> DataFrame | None:
+    """Count and largest time per kind from the job's checkpoint folder alone, as of the
+    last batch that was counted; None before the first one."""
+    return latest_snapshot(spark, _totals(work), TOTAL_COLUMNS)
 
 
 def read_history(spark: SparkSession, work: str) -> DataFrame:
-    return read_batches(spark, sub(work, "history"), POINT_COLUMNS)
+    """Every stored point once: the compacted ones and those of later batches."""
+    version = current(spark, sub(work, "compacted"))
+    if version is None:
+        return read_batches(spark, sub(work, "history"), POINTS)
+    compacted = read_parquet_or_none(spark, sub(version.folder, "points")).select(*POINT_COLUMNS)
+    return compacted.unionAll(spark.read.parquet(sub(work, "history")).where(F.col(BATCH) > version.upto).select(*POINT_COLUMNS))
 
 
-def read_totals(spark: SparkSession, work: str) -> DataFrame:
-    return latest_snapshot(spark, sub(work, "totals"), TOTAL_COLUMNS)
+def compact_history(spark: SparkSession, work: str) -> None:
+    """Rewrites the history into few files per key, sorted by time, while the job may run on.
 
-
-def read_totals_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Count and largest time per kind, from the totals query's checkpoint alone."""
-    ops = spark.read.format("state-metadata").load(checkpoint)
-    op = ops.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
-    state = spark.read.format("statestore").option("operatorId", op[0] if op else 0).load(checkpoint)
-    # The state value holds the aggregation buffers, count then max.
-    count_field, max_field = [f.name for f in state.schema["value"].dataType.fields][:2]
-    return state.select(F.col("key.key").alias("key"), F.col("value").getField(count_field).alias("n"),
-                        F.col("value").getField(max_field).alias("max_ts_ms"))
-
-
-def run_counter_streams(clicks_stream_factory, work: str) -> None:
-    """Runs the points and totals queries over everything available, to the end."""
-    run_to_end(start_points_query(clicks_stream_factory(), work))
-    run_to_end(start_totals_query(clicks_stream_factory(), work))
+    Only batches whose totals are stored are taken, as their points are complete.
+    Readers change over with one small file and find each point once before and after.
+    """
+    upto = spark.read.parquet(_totals(work)).agg(F.max(BATCH)).first()[0]
+    version = current(spark, sub(work, "compacted"))
+    new = spark.read.parquet(sub(work, "history")).where(F.col(BATCH) <= upto)
+    if version is not None:
+        new = new.where(F.col(BATCH) > version.upto).select(*POINT_COLUMNS).unionAll(
+            spark.read.parquet(sub(version.folder, "points")).select(*POINT_COLUMNS))
+    ordered = new.select(*POINT_COLUMNS).repartitionByRange("key", "ts_ms", "value").sortWithinPartitions("key", "ts_ms", "value")
+    publish({"points": ordered}, sub(work, "compacted"), upto, partition_by=["key"])
 
 
 def upsert_kind_totals(clicks_batch: DataFrame, store: str) -> DataFrame:
-    """Merges one batch of valid clicks into the stored totals, idempotently.
+    """Merges one batch of click rows into the stored totals; returns the stored table.
 
-    The store keeps every merged seq and one totals version per merge. A seq
-    merged before is skipped, so merging a batch twice changes nothing. The
-    seqs of a merge are written before its totals; readers trust only seqs of
-    versions whose totals exist, so an interrupted merge is simply redone.
+    The store holds the totals and the ranges of seq values merged so far, and both
+    change together. A seq merged before is skipped, so merging a batch twice, or
+    again after a failure, changes nothing.
     """
     spark = clicks_batch.sparkSession
-    totals_path, seqs_path = sub(store, "totals"), sub(store, "seqs")
-    totals = read_parquet_or_none(spark, totals_path)
-    version = 0 if totals is None else (totals.agg(F.max("batch")).first()[0] or 0)
-    prior = None if totals is None else totals.where(F.col("batch") == version).select(*TOTAL_COLUMNS)
-    batch = clicks_batch.select("seq", "kind", "ts_ms").distinct()
-    merged = read_parquet_or_none(spark, seqs_path)
-    if merged is not None:
-        seen = merged.where(F.col("batch") <= version).select("seq")
-        # Look up only this batch's seqs in the stored set, then drop them.
-        hits = seen.join(batch.select("seq").distinct(), "seq", "left_semi")
-        batch = batch.join(hits, "seq", "left_anti")
-    batch = batch.persist()
-    write_batch(batch.select("seq"), seqs_path, version + 1)
-    write_batch(merge_totals(prior, kind_totals(batch)), totals_path, version + 1)
+    seen, totals = (read_current(spark, store, name) for name in ("seen", "totals"))
+    batch = drop_seen(canonical_clicks(clicks_batch).withColumn("partition", F.lit(0)), seen, "seq").persist()
+    publish({"totals": merge_totals(totals, kind_totals(batch)).coalesce(1), "seen": with_ranges(seen, batch, "seq")}, store)
     batch.unpersist()
-    return spark.read.parquet(totals_path).where(F.col("batch") == version + 1).select(*TOTAL_COLUMNS)
+    return read_current(spark, store, "totals")

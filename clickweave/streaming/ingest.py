@@ -1,27 +1,17 @@
-"""Topic and click-file streams landed as tables.
-
-Repeated topic records (equal partition and offset) and repeated click rows
-(equal seq) are dropped across micro-batches by streaming dedupe, whose keys
-are kept in the checkpointed state store; nothing is dropped for being late.
-"""
+"""Topic records and click files of a stream, decoded once per micro-batch."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from clickweave.model import ADD_CREDIT, BUTTON_VIEW, DEFAULT_TOPIC
+from clickweave.model import ADD_CREDIT, BUTTON_VIEW, CLICK_COLUMNS, DEFAULT_TOPIC
 from clickweave.operators import selection
 from clickweave.operators.ordering import out_of_order_events
 from clickweave.sources.clicks import canonical_clicks
-from clickweave.sources.topic import decode_payloads, encode_clicks, select_topic
-from clickweave.streaming.batches import snapshot_before, write_batch
-
-LANDED_COLUMNS = ["seq", "user_id", "kind", "elem", "ts_ms", "partition", "offset", "error", "raw"]
-
+from clickweave.sources.topic import decode_payloads, select_topic
+from clickweave.streaming.batches import Sink, shared_batch, snapshot_before, start_shared, sub, write_batch, write_snapshot
 
-def unique_records(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Topic records of one topic, each (partition, offset) once, with seq."""
-    return select_topic(records, topic).dropDuplicates(["partition", "offset"])
+CLEAN, QUARANTINE = "clean", "quarantine"
 
 
 def decode_stream(records: DataFrame) -> DataFrame:
@@ -32,53 +22,60 @@ def decode_stream(records: DataFrame) -> DataFrame:
 
 
 def valid_stream_clicks(records: DataFrame) -> DataFrame:
-    return decode_stream(records).where(F.col("error").isNull()).select("seq", "user_id", "kind", "elem", "ts_ms")
-
-
-def landing_writer(out: str):
-    """foreachBatch function: appends a batch's clean clicks and quarantine."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ok = F.col("error").isNull()
-        landed = decode_stream(batch).select(
-            "seq", "user_id", "kind", "elem", "ts_ms",
-            F.when(~ok, F.col("partition")).alias("partition"), F.when(~ok, F.col("offset")).alias("offset"),
-            "error", "raw", F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"))
-        write_batch(landed, out, batch_id, partition_by=["outcome"])
-    return write
+    return decode_stream(records).where(F.col("error").isNull()).select(*CLICK_COLUMNS)
+
+
+def clean_rows(rows: DataFrame) -> DataFrame:
+    """The valid clicks among a batch's landed topic records."""
+    return rows.where(F.col("outcome") == CLEAN)
+
+
+def start_topic_job(records: DataFrame, work: str, sinks: dict[str, Sink], topic: str = DEFAULT_TOPIC):
+    """A writeStream that lands the topic below ``work`` and feeds every sink from there.
+
+    Each record is decoded once, however many sinks there are, and lands as a clean
+    click or in the quarantine; nothing is dropped for being late. Sinks get the
+    landed rows of a batch (see clean_rows).
+    """
+    def read(batch: DataFrame) -> DataFrame:
+        return decode_stream(select_topic(batch, topic)).withColumn(
+            "outcome", F.when(F.col("error").isNull(), CLEAN).otherwise(QUARANTINE))
+    return start_shared(records, work, shared_batch(work, read, sinks, partition_by=["outcome"]))
+
+
+def start_click_job(rows: DataFrame, work: str, sinks: dict[str, Sink]):
+    """The same for click files; sinks get the valid clicks, each seq once."""
+    return start_shared(rows, work, shared_batch(
+        work, lambda batch: canonical_clicks(batch).withColumn("partition", F.lit(0)), sinks, position="seq"))
 
 
-def out_of_order_writer(out: str, snapshots: str):
-    """foreachBatch function: late records of a batch, judged against the
-    largest time of each partition so far (kept as a per-batch snapshot)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        valid = decode_stream(batch).where(F.col("error").isNull()).select("seq", "partition", "offset", "ts_ms")
-        prior = snapshot_before(spark, snapshots, batch_id, ["partition", "max_ts_ms"])
-        rows = valid
+def button_sinks(work: str, elem: str = ADD_CREDIT) -> dict[str, Sink]:
+    """The button job's two outputs: clicks on one button by expression and by SQL."""
+    def by_expression(rows: DataFrame, batch_id: int) -> None:
+        view = selection.register_button_view(clean_rows(rows), BUTTON_VIEW)
+        write_batch(selection.filter_element(view, elem), sub(work, "branches", "branch=expression"), batch_id)
+
+    def by_sql(rows: DataFrame, batch_id: int) -> None:
+        selection.register_button_view(clean_rows(rows), BUTTON_VIEW)
+        write_batch(selection.filter_element_sql(rows.sparkSession, BUTTON_VIEW, elem), sub(work, "branches", "branch=sql"), batch_id)
+    return {"expression": by_expression, "sql": by_sql}
+
+
+def out_of_order_sink(work: str) -> Sink:
+    """Late records of a batch, judged against the largest time of each partition so
+    far (kept as a snapshot per batch)."""
+    snapshots = sub(work, "checkpoint", "latest-times")
+
+    def write(landed: DataFrame, batch_id: int) -> None:
+        rows = clean_rows(landed).select("seq", "partition", "offset", "ts_ms")
+        prior = snapshot_before(landed.sparkSession, snapshots, batch_id, ["partition", "max_ts_ms"])
         if prior is not None:
             # One row per topic partition: a small, fixed-size side.
             marks = F.broadcast(prior.select("partition", F.lit(-1).cast("long").alias("offset"),
                                              F.lit(None).cast("long").alias("seq"),
                                              F.col("max_ts_ms").alias("ts_ms")))
-            rows = valid.unionByName(marks)
+            rows = rows.unionByName(marks)
         late = out_of_order_events(rows).where(F.col("seq").isNotNull())
-        write_batch(late, out, batch_id)
-        maxima = rows.groupBy("partition").agg(F.max("ts_ms").alias("max_ts_ms"))
-        write_batch(maxima, snapshots, batch_id)
+        write_batch(late, sub(work, "late"), batch_id)
+        write_snapshot(rows.groupBy("partition").agg(F.max("ts_ms").alias("max_ts_ms")), snapshots, batch_id)
     return write
-
-
-def button_branches(clicks: DataFrame, elem: str = ADD_CREDIT) -> dict[str, DataFrame]:
-    """The two AddCredit selections of the button job over a streaming view."""
-    view = selection.register_button_view(clicks, BUTTON_VIEW)
-    return {"expression": selection.filter_element(view, elem),
-            "sql": selection.filter_element_sql(clicks.sparkSession, BUTTON_VIEW, elem)}
-
-
-def valid_click_rows(stream: DataFrame) -> DataFrame:
-    """Valid click-file rows, each seq once across micro-batches."""
-    return canonical_clicks(stream).dropDuplicates(["seq"])
-
-
-def encoded_records(clicks: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    return encode_clicks(clicks, topic)
