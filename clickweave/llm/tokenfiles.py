@@ -33,6 +33,7 @@ from clickweave.session import cut_lineage, new_work_path
 MAGIC = b"TOKHUF01"
 LONGEST_CODE = 20
 BLOCK = 4096
+WORDS_AT_ONCE = 4096
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -167,7 +168,10 @@ def _token_reader(shared, end_id: int):
         tokenizer = Tokenizer.from_str(values["tokenizer"])
 
         def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            found = [e.ids for e in tokenizer.encode_batch(words.to_pylist(), add_special_tokens=False)]
+            texts, found = words.to_numpy(zero_copy_only=False).tolist(), []
+            for start in range(0, len(texts), WORDS_AT_ONCE):  # the library's results take far more room than the ids
+                part = tokenizer.encode_batch_fast(texts[start:start + WORDS_AT_ONCE], add_special_tokens=False)
+                found += [e.ids for e in part]
             counts = np.array([len(x) for x in found], np.int64)
             return counts, np.fromiter((i for x in found for i in x), np.int64, int(counts.sum()))
 
