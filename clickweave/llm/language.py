@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from clickweave.llm.arrow import kept_in_worker, row_sums, split_words, text_slices, with_arrow_columns
 
@@ -34,10 +34,11 @@ class LanguageModel:
 def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Row bounds, a code per word and the distinct words of texts, cut at spaces
     and line ends. Words are in lower case, and other characters than letters
-    separate their parts; a word without letters is the empty one."""
+    separate their parts; a word without letters, or of marks alone, is empty."""
     bounds, codes, raw = split_words(pc.replace_substring(texts, "\n", " "))
     plain = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(raw), r"[^\pL\pM]+", " "), " ").dictionary_encode()
-    return bounds, plain.indices.to_numpy()[codes], plain.dictionary
+    words = pc.if_else(pc.match_substring_regex(plain.dictionary, r"\pL"), plain.dictionary, "")
+    return bounds, plain.indices.to_numpy()[codes], words
 
 
 def gram_keys(words: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,22 +61,18 @@ def _log_frequencies(counts: np.ndarray, smoothing: float = 0.5) -> np.ndarray:
     return np.log((counts + smoothing) / (counts.sum(axis=0) + smoothing * (len(counts) + 1)))
 
 
-def train_language(docs: DataFrame, docs_per_language: int = 3000, words_per_language: int = 20_000) -> LanguageModel:
+def train_language(docs: DataFrame, docs_per_language: int = 3000) -> LanguageModel:
     """Learns from text and lang of docs; rows without either are left out.
 
-    A sample of at most docs_per_language documents, in hash order, is read for
-    each language. Their words are counted on the cluster; the most frequent
-    words_per_language of each language, which bound the model, reach the driver.
+    A sample of about docs_per_language documents, those with the lowest hashes of
+    their ids, is read for each language. It bounds the model, which knows every word
+    of the sample. Words are counted on the cluster; the driver gets the counts.
     N-grams are counted over distinct words, as they stand for words not seen.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    # First the lowest ids of each slice of a language, then those of the whole
-    # language: no task reads all documents of a common one.
-    chosen = known.select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(64)).alias("_slice"))
-    for group in (["lang", "_slice"], ["lang"]):
-        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
-        chosen = chosen.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= docs_per_language)
-    chosen = chosen.select("doc_id").distinct()
+    # Each language's share of documents is a cut through the range of hashes, so no task ranks them.
+    share = known.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("_share"))
+    chosen = (F.xxhash64("doc_id") / 2.0 ** 64 + 0.5) < F.col("_share")
 
     def count(batches):
         for batch in batches:
@@ -88,19 +85,15 @@ def train_language(docs: DataFrame, docs_per_language: int = 3000, words_per_lan
                     [by_lang.dictionary.take(pa.array(pairs // len(words))), words.take(pa.array(pairs % len(words))),
                      pa.array(n)], names=["lang", "word", "n"])
 
-    sample = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
+    sample = known.select("doc_id", "lang", "text").join(F.broadcast(share), "lang").where(chosen).select("lang", "text")
     counted = (sample.mapInArrow(count, "lang string, word string, n long").where("word != ''")
-                     .groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    rows = (counted.withColumn("_r", F.row_number().over(frequent))
-                   .where(F.col("_r") <= words_per_language).select("lang", "word", "n").collect())
-    languages = sorted({r.lang for r in rows})
-    words = sorted({r.word for r in rows})
-    column, row = ({k: i for i, k in enumerate(keys)} for keys in (languages, words))
-    counts = np.zeros((len(words), len(languages)))
-    for r in rows:
-        counts[row[r.word], column[r.lang]] = r.n
-    known = pa.array(words, pa.string())
+                     .groupBy("lang", "word").agg(F.sum("n").alias("n"))).toArrow().sort_by([("word", "ascending"), ("lang", "ascending")])
+    languages = sorted(set(counted["lang"].unique().to_pylist()))
+    by_word = counted["word"].combine_chunks().dictionary_encode()
+    column = pc.index_in(counted["lang"], value_set=pa.array(languages, pa.string())).to_numpy()
+    counts = np.zeros((len(by_word.dictionary), len(languages)))
+    counts[by_word.indices.to_numpy(), column] = counted["n"].to_numpy()
+    known = by_word.dictionary
     grams = []
     for n in range(1, LONGEST_GRAM + 1):
         word, keys = gram_keys(known, n)

@@ -119,21 +119,22 @@ def build_index(ids: list[int], labels: np.ndarray, vectors: list[dict[int, int]
     return index
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_terms: int = 4096,
+def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000,
                    least_dependence: float = 40.0) -> ExampleIndex:
     """Builds the index from labels.toxic (0 or 1; other values are left out).
 
     At most per_class documents of each label are examples, taken in hash
-    order; of near copies mostly one stays, or their common words would pass for
-    signs of the label. Terms are words whose presence depends on the label with a
-    chi-squared value of least_dependence or more, most_terms at most. Words are
-    counted on the cluster; the driver gets the terms and the examples' counts
-    of them, which these parameters bound.
+    order. Terms are all words whose presence depends on the label with a
+    chi-squared value of least_dependence or more; other words say nothing of the
+    label and would hide those that do. To find them, near copies mostly count once,
+    or their common words would pass for signs of the label. Words are counted on the
+    cluster; the driver gets the terms and the examples' counts of them, which the
+    number of examples bounds.
     """
     marked = with_arrow_columns(labelled_texts(docs, labels, "toxic", per_class), "copy bigint", "text",
                                 lambda: lambda texts: [np.array([copy_mark(t) for t in texts.to_pylist()], np.uint64).view(np.int64)])
-    sample = cut_lineage(marked.groupBy("copy", "label").agg(F.min_by("text", "doc_id").alias("text"), F.min("doc_id").alias("doc_id")),
-                         "toxicity-examples")
+    sample = cut_lineage(marked, "toxicity-examples")
+    different = sample.groupBy("copy", "label").agg(F.min_by("text", "doc_id").alias("text"))
 
     def presence(batches):
         for batch in batches:
@@ -147,17 +148,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, mo
                     [words, pa.array(np.bincount(code, minlength=len(words))),
                      pa.array(np.bincount(code, toxic, len(words)).astype(np.int64))], names=["word", "n", "ones"])
 
-    size = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    size = {r.label: r["count"] for r in different.groupBy("label").count().collect()}
     n1, n = float(size.get(1, 0)), float(sum(size.values()))
     a, b = F.col("ones"), F.col("n") - F.col("ones")
     dependence = n * F.pow(a * (n - n1) - b * n1, 2) / (F.col("n") * (n - F.col("n")) * n1 * (n - n1))
-    counted = (sample.select("text", F.col("label").cast("bigint").alias("label"))
+    counted = (different.select("text", F.col("label").cast("bigint").alias("label"))
                      .mapInArrow(presence, "word string, n bigint, ones bigint").where("word != ''")
                      .groupBy("word").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones")))
     terms = pa.array([], pa.string())
     if 0 < n1 < n:
         telling = counted.where(F.col("n") < n).withColumn("d", dependence).where(F.col("d") >= least_dependence)
-        terms = pa.array([r.word for r in telling.orderBy(F.desc("d"), "word").limit(most_terms).collect()], pa.string())
+        terms = pa.array([r.word for r in telling.select("word").orderBy("word").collect()], pa.string())
 
     def vectors():
         def compute(texts: pa.Array) -> list:

@@ -72,6 +72,14 @@ def test_toxicity_finds_the_insult_and_names_examples(spark, corpus):
     assert all(e % 2 == r.doc_id % 2 for r in telling for e in r.evidence)
 
 
+def test_examples_that_share_a_line_all_stay(spark):
+    line = "aaa aab aac aad aae"
+    rows = [(i, f"{line} {'nitwit' if i % 2 else 'friend'} {chr(97 + i % 26) * 3}", None, None) for i in range(200)]
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(200)], "doc_id bigint, quality int, toxic int")
+    index = train_toxicity(spark.createDataFrame(rows, DOCS), labels, least_dependence=1.0)
+    assert sorted([*index.ids, *index.plain_ids]) == list(range(200))
+
+
 def test_toxicity_of_odd_rows(spark, corpus):
     docs, labels = corpus
     rows = score_toxicity(spark.createDataFrame(ODD_ROWS, DOCS), train_toxicity(docs, labels)).collect()
@@ -108,12 +116,21 @@ def test_language_by_words_and_by_parts_of_unseen_words(spark):
     assert model.languages == ["de", "en"]
     asked = spark.createDataFrame(
         [(1, "UND die Katze!", "a"), (2, "sleeping", "a"), (3, "schlafende", "a"), (4, None, "a"), (5, "12 %% 3", "a"),
-         (6, "", None), (7, "the tree " * 100_000, "a")], "doc_id bigint, text string, score string")
+         (6, "", None), (7, "the tree " * 100_000, "a"),
+         (8, "\u0301 \u0308\u0301", "a")], "doc_id bigint, text string, score string")
     found = {r.doc_id: r for r in predict_language(asked, model).collect()}
-    assert [found[i].lang_pred for i in range(1, 8)] == ["de", "en", "de", "und", "und", "und", "en"]
+    assert [found[i].lang_pred for i in range(1, 9)] == ["de", "en", "de", "und", "und", "und", "en", "und"]
     assert found[4].score == 0 and 0.5 < found[1].score <= 1
 
 
+def test_language_sample_is_cut_by_hash_and_every_word_of_it_is_known(spark):
+    rows = [(i, f"gemeinsam wort{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}", "de") for i in range(600)] + [(1000 + i, "shared", "en") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert len(train_language(docs).words) == 602
+    assert 60 < len(train_language(docs, docs_per_language=100).words) - 2 < 140
+    assert predict_language(docs.limit(0), train_language(docs)).collect() == []
+
+
 def test_language_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id bigint, text string, lang string")
     assert predict_language(docs, train_language(docs)).first().lang_pred == "und"
