@@ -9,6 +9,7 @@ most. All stages but the last return the columns of documents.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -20,17 +21,23 @@ from clickweave.llm.simhash import near_duplicates
 from clickweave.session import cut_lineage, read_table
 
 
+def _scored(score: Callable, docs: DataFrame, model) -> DataFrame:
+    """What ``score`` adds to docs, each whole row in ``document``, where no name can clash."""
+    return score(docs.select(F.struct("*").alias("document"), "text"), model, keep=["document"])
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, accepts."""
     model = train_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    return _scored(score_quality, docs, model).where("predicted = 1").select("document.*")
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a recognisable language, which is filled in where lang is null."""
     model = train_language(read_table(spark, sf_dir, "documents"))
-    found = predict_language(docs, model).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = _scored(predict_language, docs, model).where(F.col("lang_pred") != UNDETERMINED)
+    lang = F.coalesce("document.lang", "lang_pred")
+    return found.select(F.col("document").withField("lang", lang).alias("document")).select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
