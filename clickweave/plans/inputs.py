@@ -45,5 +45,7 @@ def series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "series_points")
 
 
-def decoded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_requests(read_table(spark, data_dir, "dash_requests"))
+def decoded_requests(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
+    """Requests decoded; with ``reuse`` written once, for plans that read them in several branches."""
+    decoded = decode_requests(read_table(spark, data_dir, "dash_requests"))
+    return cut_lineage(decoded, "requests") if reuse else decoded
