@@ -18,6 +18,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ MAGIC = b"TOKHUF01"
 LONGEST_CODE = 20
 BLOCK = 4096
 WORDS_AT_ONCE = 4096
+PLAIN_WORDS = ["word", "a", "the", "s", "isn", "quickly", "zqxjkv", "internationalisation", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa"]
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -167,13 +169,28 @@ def _token_reader(shared, end_id: int):
     def prepare(values: dict):
         tokenizer = Tokenizer.from_str(values["tokenizer"])
 
-        def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            texts, found = words.to_numpy(zero_copy_only=False).tolist(), []
+        def by_library(texts: list[str]) -> list[list[int]]:
+            found = []
             for start in range(0, len(texts), WORDS_AT_ONCE):  # the library's results take far more room than the ids
                 part = tokenizer.encode_batch_fast(texts[start:start + WORDS_AT_ONCE], add_special_tokens=False)
                 found += [e.ids for e in part]
-            counts = np.array([len(x) for x in found], np.int64)
-            return counts, np.fromiter((i for x in found for i in x), np.int64, int(counts.sum()))
+            return found
+
+        # Most tokenizers only prepare other words than those of a to z. These go
+        # straight to the tokenizer's model, if that is seen to give the same ids.
+        model = tokenizer.model
+        direct = all([t.id for t in model.tokenize(w)] == ids for w, ids in zip(PLAIN_WORDS, by_library(PLAIN_WORDS)))
+
+        def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            texts = words.to_numpy(zero_copy_only=False)
+            plain = pc.match_substring_regex(words, r"\A[a-z]+\z").to_numpy(zero_copy_only=False) & direct
+            found = np.empty(len(texts), object)
+            for rows, ids in ((np.flatnonzero(plain), ([t.id for t in model.tokenize(w)] for w in texts[plain])),
+                              (np.flatnonzero(~plain), by_library(texts[~plain].tolist()))):
+                for row, x in zip(rows.tolist(), ids):
+                    found[row] = x
+            counts = np.fromiter(map(len, found), np.int64, len(found))
+            return counts, np.fromiter(chain.from_iterable(found), np.int64, int(counts.sum()))
 
         alike = all(encode(pa.array([a]))[1].tolist() == encode(pa.array([b]))[1].tolist()
                     for a, b in (("Word", "word"), ("word,", "word ,"), ("w1.", "w1 .")))
