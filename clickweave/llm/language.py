@@ -56,6 +56,18 @@ def gram_keys(words: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return word[starts][~lone_space], keys[~lone_space]
 
 
+def gram_counts(words: pa.Array, present: np.ndarray, n: int, at_once: int = 50_000) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of all n-grams, and how often they occur in the words of each
+    language; ``present`` tells which languages have a word. Few words are taken at a time."""
+    keys, table = np.zeros(0, np.uint64), np.zeros((0, present.shape[1]))
+    for start in range(0, len(words), at_once):
+        word, found = gram_keys(words.slice(start, at_once), n)
+        keys, at = np.unique(np.concatenate([keys, found]), return_inverse=True)
+        added = np.concatenate([table, present[start + word]])
+        table = np.column_stack([np.bincount(at, column, len(keys)) for column in added.T])
+    return keys, table
+
+
 def _log_frequencies(counts: np.ndarray, smoothing: float = 0.5) -> np.ndarray:
     """Smoothed log frequency of every row in every column."""
     return np.log((counts + smoothing) / (counts.sum(axis=0) + smoothing * (len(counts) + 1)))
@@ -96,9 +108,7 @@ def train_language(docs: DataFrame, docs_per_language: int = 3000) -> LanguageMo
     known = by_word.dictionary
     grams = []
     for n in range(1, LONGEST_GRAM + 1):
-        word, keys = gram_keys(known, n)
-        keys, at = np.unique(keys, return_inverse=True)
-        table = np.column_stack([np.bincount(at, c[word] > 0, len(keys)) for c in counts.T]) if languages else np.zeros((0, 0))
+        keys, table = gram_counts(known, counts > 0, n)
         grams.append((keys, _log_frequencies(table)))
     return LanguageModel(languages, known, _log_frequencies(counts), grams)
 
