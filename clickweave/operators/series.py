@@ -89,3 +89,33 @@ def increase_by_hour(points: DataFrame) -> DataFrame:
                         F.min_by("level", "ts_ms").alias("first"), F.max_by("level", "ts_ms").alias("last")))
     last = F.lag("last").over(Window.partitionBy("key").orderBy("hour_ms"))
     return hours.withColumn("before", last).select("key", "hour_ms", (F.col("inner") + rise(F.col("first"), F.col("before"))).alias("increase"))
+
+
+DAY_MS = 24 * HOUR_MS
+
+
+def thin_out(points: DataFrame, keep_days: int = 7) -> DataFrame:
+    """Points of the last days as they are, and of older ones only those that matter.
+
+    A day is old if it lies keep_days or more before the day of the latest point. Of an
+    old series, the level at a time is its largest value; it stays if it is the last of its
+    hour, or on either side of a counter that began again, so that increase_by_hour gives
+    the same for what is left. Levels are compared within each hour first and then
+    between a series' hours, so that no task needs a busy series' whole history.
+    """
+    points = points.where("key is not null and value is not null").select("key", "ts_ms", "value").distinct()
+    latest = points.agg(F.max("ts_ms")).first()[0]
+    if latest is None:
+        return points
+    border = (latest // DAY_MS - keep_days + 1) * DAY_MS
+    # The first recent level decides about the last old one, but an hour lies on one side of the border.
+    levels = (points.where(F.col("ts_ms") < border).groupBy("key", "ts_ms").agg(F.max("value").alias("value"))
+                    .withColumn("hour_ms", floor_div(F.col("ts_ms"), HOUR_MS) * HOUR_MS))
+    inside = Window.partitionBy("key", "hour_ms").orderBy("ts_ms")
+    ends = levels.groupBy("key", "hour_ms").agg(F.max_by("value", "ts_ms").alias("_last"))
+    ends = ends.select("key", "hour_ms", F.lag("_last").over(Window.partitionBy("key").orderBy("hour_ms")).alias("_hour_before"))
+    after = F.lead("value").over(inside)
+    old = (levels.withColumn("_before", F.lag("value").over(inside)).withColumn("_after", after).join(ends, ["key", "hour_ms"])
+                 .where(F.col("_after").isNull() | (F.col("_after") < F.col("value"))
+                        | (F.coalesce("_before", "_hour_before") > F.col("value"))))
+    return points.where(F.col("ts_ms") >= border).unionAll(old.select("key", "ts_ms", "value"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from clickweave.functions.ordering import floor_div
 from clickweave.model import ADD_CREDIT, LOGIN, LOGOUT, REQUEST_CARD
 from clickweave.operators.patterns import BLOCK_MS, ROWS_PER_BLOCK, block_width
+from clickweave.operators.skew import salted_join
 
 DAY_MS = 86_400_000
 
@@ -69,3 +70,20 @@ def credit_funnel(sessions: DataFrame) -> DataFrame:
                              F.count_if("credit_intent").alias("intent")))
     return per_user.groupBy("day_ms").agg(F.sum("n").alias("n_sessions"), F.count("*").alias("n_users"),
                                           F.sum("add").alias("n_add_credit"), F.sum("intent").alias("n_credit_intent"))
+
+
+def open_credit_interest(clicks: DataFrame) -> DataFrame:
+    """Users with an AddCredit click after their last RequestCard click, or without any such.
+
+    since_ms and last_ms are the times of the first and last of these open clicks,
+    n_add_credit their number. Clicks are in order of time, then seq. Each user's last
+    RequestCard click is one row; the AddCredit clicks of very busy users are spread
+    over several tasks to meet it.
+    """
+    at = F.struct("ts_ms", "seq")
+    last_card = clicks.where(F.col("elem") == REQUEST_CARD).groupBy("user_id").agg(F.max(at).alias("_card"))
+    adds = clicks.where(F.col("elem") == ADD_CREDIT).select("user_id", "ts_ms", "seq")
+    met = salted_join(adds, last_card, ["user_id"], split_hash=["seq"], how="left").select("a.user_id", "a.ts_ms", "a.seq", "b._card")
+    return (met.where(F.col("_card").isNull() | (at > F.col("_card"))).groupBy("user_id")
+               .agg(F.min("ts_ms").alias("since_ms"), F.max("ts_ms").alias("last_ms"), F.count("*").alias("n_add_credit"),
+                    F.max(F.col("_card").isNotNull()).alias("requested_before")))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.operators import series
 from clickweave.plans.inputs import series_points
 from clickweave.session import new_work_path
+from clickweave.streaming.store import publish, read_current
 
 # Key looked up by default: the login counter of the first app.
 DEFAULT_LOOKUP_KEY = "app00-000.login"
@@ -61,3 +62,15 @@ def series_to_text(spark: SparkSession, data_dir: str, keyed: bool = True,
     lines = series.series_to_text(series_points(spark, data_dir), keyed)
     lines.write.mode("overwrite").text(out_dir or new_work_path(spark, "series-text"))
     return lines
+
+
+def compact_series_store_job(spark: SparkSession, data_dir: str, keep_days: int = 7, store: str | None = None) -> DataFrame:
+    """Writes the series store thinned out and sorted by key; readers see the old or the new store.
+
+    Recent points, and every hour's increase, stay as they are. Run on a store of
+    its own result, the job changes nothing.
+    """
+    store = store or new_work_path(spark, "series-store")
+    thinned = series.thin_out(series_points(spark, data_dir), keep_days)
+    publish({"points": thinned.repartitionByRange("key", "ts_ms").sortWithinPartitions("key", "ts_ms", "value")}, store)
+    return read_current(spark, store, "points")

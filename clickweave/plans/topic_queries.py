@@ -13,10 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickweave.model import ADD_CREDIT, BUTTON_VIEW, CLICK_COLUMNS, DEFAULT_TOPIC
-from clickweave.operators import alerts, counters, selection, sessions
+from clickweave.operators import alerts, counters, quality, selection, sessions
 from clickweave.operators.ordering import out_of_order_events as find_out_of_order
 from clickweave.plans.inputs import decoded_topic, topic_records
-from clickweave.session import cut_lineage, new_work_path
+from clickweave.session import cut_lineage, new_work_path, read_table, spread_to_cluster
 from clickweave.sources import topic as topic_source
 
 QUARANTINE_COLUMNS = ["seq", "partition", "offset", "error", "raw"]
@@ -146,3 +146,15 @@ def user_sessions_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_T
 def credit_funnel_by_day(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per day: sessions, those with an AddCredit click, and those that go on to RequestCard."""
     return sessions.credit_funnel(user_sessions_job(spark, data_dir, topic))
+
+
+def click_topic_daily_quality(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per day and partition, how many records fail decoding, by reason."""
+    records = spread_to_cluster(topic_source.select_topic(read_table(spark, data_dir, "click_topic"), topic))
+    decoded = topic_source.decode_clicks(records, keep=["partition", "timestamp"])
+    return quality.daily_failures(decoded.select("seq", "partition", "timestamp", "error").distinct())
+
+
+def open_credit_interest_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Users who clicked AddCredit after their last RequestCard click, for follow-up."""
+    return sessions.open_credit_interest(cut_lineage(dedupe_click_events(spark, data_dir, topic), "interest-clicks"))

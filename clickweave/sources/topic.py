@@ -15,6 +15,8 @@ from clickweave.functions.text import is_one_object, wrapped_json
 from clickweave.session import spread_to_cluster
 from clickweave.model import BUTTON, DEFAULT_TOPIC, ELEMENTS, KINDS, SEQ_PARTITION_BOUND
 
+# What decoding can find wrong, in the order of the checks.
+ERRORS = ("null_value", "bad_json", "bad_user_id", "bad_kind", "bad_elem", "bad_ts")
 DECODED_COLUMNS = ["seq", "user_id", "kind", "elem", "ts_ms", "error"]
 
 

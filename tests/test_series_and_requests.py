@@ -1,6 +1,7 @@
 """Series operations and dashboard requests on small inputs built here."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -151,3 +152,40 @@ def test_text_export_keeps_one_row_per_point(spark, tmp_path):
     lines = series_queries.series_to_text(spark, str(tmp_path), out_dir=str(tmp_path / "text"))
     assert sorted(r.line for r in lines.collect()) == ["5,a\nb,1", "5,a\nb,1", "6,null,null"]
     assert spark.read.text(str(tmp_path / "text")).count() == 5
+
+
+def test_thinned_series_keep_their_increases(spark):
+    rng, day = random.Random(6), 86_400_000
+    rows, value = [], {"a": 0, "b": 0}
+    for t in range(0, 12 * day, 400_000):
+        key = rng.choice("ab")
+        value[key] = 1 if rng.random() < 0.02 else value[key] + 1
+        rows += [(key, t, value[key])] * rng.choice((1, 1, 2)) + ([(key, t, value[key] - 1)] if rng.random() < 0.1 else [])
+    points = spark.createDataFrame(rows + [(None, 5, 5), ("a", 7, None)], SERIES_SCHEMA)
+    thinned = spark.createDataFrame(series.thin_out(points, keep_days=3).collect(), SERIES_SCHEMA)
+    kept = sorted(map(tuple, thinned.collect()))
+    assert len(kept) < len(set(rows)) / 2
+    assert [r for r in kept if r[1] >= 9 * day] == sorted(r for r in set(rows) if r[1] >= 9 * day)
+    assert sorted(map(tuple, series.thin_out(thinned, keep_days=3).collect())) == kept
+    before, after = (sorted(map(tuple, series.increase_by_hour(p).collect())) for p in (points, thinned))
+    assert before == after
+    assert series.thin_out(points.limit(0)).collect() == []
+
+
+def test_ranges_meet_only_their_stretch_of_time(spark):
+    hour = 3_600_000
+    points = spark.createDataFrame([("a", t, t // 1000) for t in range(0, 500 * hour, hour // 2)], SERIES_SCHEMA)
+    asked = [(1, 0, "a", 10 * hour, 12 * hour, 0, 0), (2, 0, "a", 490 * hour, None, 0, 0), (3, 0, "a", 9, 8, 0, 0),
+             (4, 1, "a", -5, 10 ** 15, 0, 0), (5, 0, "b", 0, None, 0, 0)]
+    targets = spark.createDataFrame(asked, "request_id bigint, pos int, target string, from_ms bigint, to_ms bigint, interval_ms bigint, max_points bigint")
+    for slices in (1, 7, 1024):
+        found = dashboard.points_in_range(targets, points, slices).groupBy("request_id").count().collect()
+        assert {r["request_id"]: r["count"] for r in found} == {1: 5, 2: 20, 4: 1000}
+
+
+def test_only_the_latest_blocks_are_ranked(spark):
+    points = spark.createDataFrame([(k, t * 1000, v) for k in "ab" for t in range(300) for v in (1, 2)], SERIES_SCHEMA)
+    limits = spark.createDataFrame([("a", 5), ("b", -1)], "key string, most bigint")
+    ranked = dashboard.latest_ranked(points, limits, block_ms=10_000)
+    assert ranked.count() == 1200 and ranked.where("key = 'a' and rank <= 20").count() == 20
+    assert sorted((r.ts_ms, r.value, r["rank"]) for r in ranked.where("rank <= 3").collect()) == [(298000, 2, 3), (299000, 1, 2), (299000, 2, 1)]

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from clickweave.model import CLICK_SCHEMA, TOPIC_SCHEMA
+from clickweave.plans import topic_queries
 from clickweave.sources.topic import decode_clicks, encode_clicks, read_clicks
 
 UUID = re.compile(r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}")
@@ -105,3 +106,12 @@ def test_exactly_one_json_object_is_a_click(spark):
     rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "seq bigint, value binary")
     found = {r.seq: r.error for r in decode_clicks(rows).collect()}
     assert [found[i] for i in range(len(texts))] == [None, None] + ["bad_json"] * 8
+
+
+def test_quarantine_holds_every_failed_record_with_its_reason(spark, tmp_path):
+    records(spark, PAYLOADS + PAYLOADS[:3]).write.parquet(str(tmp_path / "click_topic.parquet"))
+    found = {r.offset: (r.error, r.raw) for r in topic_queries.quarantine_bad_clicks(spark, str(tmp_path)).collect()}
+    values = PAYLOADS + PAYLOADS[:3]
+    expected = {i: py_decode(v)[1] for i, v in enumerate(values) if py_decode(v)[1]}
+    assert {i: error for i, (error, _) in found.items()} == expected
+    assert all(raw == (None if values[i] is None else values[i].decode("utf-8", "replace")) for i, (_, raw) in found.items())
