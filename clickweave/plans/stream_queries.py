@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.model import CLICK_COLUMNS, DEFAULT_TOPIC
 from clickweave.operators.alerts import ALERT_COLUMNS
-from clickweave.operators.selection import BUTTON_COLUMNS, button_clicks, filter_element
+from clickweave.operators.selection import button_clicks, filter_element
 from clickweave.plans.inputs import series_points
 from clickweave.session import new_work_path
 from clickweave.sources.clicks import canonical_clicks
