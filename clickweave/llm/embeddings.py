@@ -3,8 +3,10 @@
 A fast random rotation (signs and a Hadamard transform, three times) turns every
 vector; its hash is the axis it then lies nearest to. Close vectors mostly share
 it. Several tables of such hashes are filled, and in each a vector is entered
-under its runner-up axes too. Vectors that meet in a bucket are compared
-exactly, so a link is never wrong; a pair missed by all tables is lost.
+under its runner-up axes too. Only a short sketch of it is sent to each bucket:
+on which sides of random planes it lies. Where sketches are alike, the vectors
+follow and are compared exactly, so a link is never wrong; a pair missed by all
+tables is lost.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from clickweave.session import cut_lineage
 SEED = 7
 # Linked pairs examined at a time in one task.
 PAIRS = 1 << 16
+# Random planes of a sketch.
+PLANES = 256
 
 
 def rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -58,20 +62,51 @@ def buckets(x: np.ndarray, tables: int, hashes: int, probes: int) -> np.ndarray:
     return np.stack(out, axis=1)
 
 
+def sketches(x: np.ndarray) -> np.ndarray:
+    """For each row the sides of random planes that it lies on, eight to a byte."""
+    planes = np.random.default_rng(SEED).standard_normal((x.shape[1], PLANES))
+    return np.packbits(x @ planes > 0, axis=1)
+
+
+def most_apart(least: float) -> float:
+    """Planes that may part two vectors of at least this cosine: eight standard
+    deviations above the mean, which one pair in a billion exceeds for a cosine of 0.98."""
+    share = np.arccos(np.clip(least, -1, 1)) / np.pi
+    return PLANES * share + 8 * np.sqrt(PLANES * share * (1 - share))
+
+
 def usable(vector: str, label: str) -> Column:
     """Whether a row can be linked: a label, and a finite vector other than zero."""
     bad = F.exists(vector, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     return F.coalesce(F.col(label).isNotNull() & ~bad & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def _cell_links(table: pa.Table, least: float):
-    """Per linked row of whole cells: itself, the first row it is linked with, and how many vectors it gained."""
+def _cells(table: pa.Table):
+    """The cells of a table that hold more than one row."""
     cells = table["cell"].to_numpy()
     edges = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1], True])
     for start, stop in zip(edges, edges[1:]):
-        if stop - start < 2:
-            continue
-        part = table.slice(start, stop - start)
+        if stop - start > 1:
+            yield table.slice(start, stop - start)
+
+
+def _alike(table: pa.Table, apart: float):
+    """The rows of whole cells whose sketch is like another one of their cell."""
+    for part in _cells(table):
+        size = len(part)
+        packed = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint8).reshape(size, -1)
+        sides = np.unpackbits(packed, axis=1).astype(np.float32) * 2 - 1
+        step = max(1, (1 << 22) // size)
+        # Each row is like itself.
+        like = np.concatenate([(sides[i:i + step] @ sides.T >= PLANES - 2 * apart).sum(axis=1) > 1
+                               for i in range(0, size, step)])
+        if like.any():
+            yield from part.select(["first_id", "bucket"]).filter(pa.array(like)).to_batches()
+
+
+def _cell_links(table: pa.Table, least: float):
+    """Per linked row of whole cells: itself, the first row it is linked with, and how many vectors it gained."""
+    for part in _cells(table):
         size = len(part)
         x = part["vector"].combine_chunks().flatten().to_numpy().reshape(size, -1).astype(np.float64)
         x /= np.sqrt((x ** 2).sum(axis=1, keepdims=True))
@@ -99,7 +134,8 @@ def _cell_links(table: pa.Table, least: float):
                                          names=["a", "b", "gained"])
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.98, tables: int = 6, probes: int = 2) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.98, tables: int = 6, probes: int = 2,
+                 bucket_rows: int = 4096) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of vec_id, embedding and label.
 
     Vectors of equal label and length are linked if their cosine is at least
@@ -108,14 +144,14 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, tables: int = 6, probe
     label, and vectors that are null, zero or hold null, NaN or infinite
     components, link with nothing. Equal vectors are compared once for all. The
     number of hashes per table grows with the number of different vectors, so
-    that buckets of evenly spread ones keep their size.
+    that a bucket of evenly spread ones holds at most ``bucket_rows``.
     """
     marked = vectors.select("vec_id", "label", "embedding", F.when(usable("embedding", "label"), F.struct(
         "label", F.xxhash64("embedding").alias("x"), F.xxhash64(F.lit(1), "embedding").alias("y"))).alias("same"))
     classes = cut_lineage(marked.where("same is not null").groupBy("same").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("vector")), "distinct-vectors")
     count, width = classes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(2))).first()
-    hashes = max(1, int(np.ceil(np.log(max(count, 1) / 4096) / np.log(2 * max(width, 2)))))
+    hashes = max(1, int(np.ceil(np.log(max(count, 1) / bucket_rows) / np.log(2 * max(width, 2)))))
 
     def enter(batches):
         for batch in batches:
@@ -123,17 +159,32 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, tables: int = 6, probe
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
                 x = part["vector"].flatten().to_numpy().reshape(-1, size).astype(np.float64)
-                numbers = buckets(x / np.sqrt((x ** 2).sum(axis=1, keepdims=True)), tables, hashes, probes)
-                offsets = pa.array(np.arange(len(x) + 1) * numbers.shape[1], pa.int32())
+                x /= np.sqrt((x ** 2).sum(axis=1, keepdims=True))
+                numbers, sides = buckets(x, tables, hashes, probes), sketches(x)
+                rows = np.arange(len(x) + 1, dtype=np.int32)
+                packed = pa.Array.from_buffers(pa.binary(), len(x), [None, pa.py_buffer(rows * sides.shape[1]), pa.py_buffer(sides)])
                 yield pa.RecordBatch.from_arrays(
-                    [part["same"].field("label"), part["first_id"], part["copies"], part["vector"],
-                     pa.ListArray.from_arrays(offsets, pa.array(numbers.ravel()))], names=["label", "first_id", "copies", "vector", "keys"])
-
-    kind = vectors.schema["label"].dataType.simpleString()
-    element = vectors.schema["embedding"].dataType.simpleString()
-    entered = classes.mapInArrow(enter, f"label {kind}, first_id bigint, copies bigint, vector {element}, keys array<bigint>")
-    rows = entered.select("label", "first_id", "copies", "vector", "keys", F.explode("keys").alias("bucket")).withColumn(
-        "key", F.xxhash64("label", F.size("vector"), "bucket")).drop("label")
+                    [part["kind"], part["first_id"], packed, pa.ListArray.from_arrays(rows * numbers.shape[1], numbers.ravel())],
+                    names=["kind", "first_id", "sketch", "buckets"])
+
+    # Only vectors of one label and length are compared.
+    kind = F.xxhash64("same.label", F.size("vector")).alias("kind")
+    entered = cut_lineage(classes.select(kind, "first_id", "vector").mapInArrow(
+        enter, "kind bigint, first_id bigint, sketch binary, buckets array<bigint>"), "vector-sketches")
+
+    def sift(batches):
+        for table in whole_cells(batches):
+            yield from _alike(table, most_apart(least))
+
+    key = F.xxhash64("kind", "bucket")
+    sketched = entered.select("kind", "first_id", "sketch", F.explode("buckets").alias("bucket")).withColumn("key", key).drop("kind")
+    alike = deal_into_cells(sketched, "key", "first_id").mapInArrow(sift, "first_id bigint, bucket bigint")
+    # Lists of one length: a shorter one repeats its first bucket.
+    most = F.lit(tables * probes ** hashes)
+    met = cut_lineage(alike.groupBy("first_id").agg(F.collect_set("bucket").alias("met")), "vector-buckets").select(
+        "first_id", "met", F.concat("met", F.array_repeat(F.col("met")[0], most - F.size("met"))).alias("keys"))
+    rows = classes.select(kind, "first_id", "copies", "vector").join(met, "first_id").select(
+        "kind", "first_id", "copies", "vector", "keys", F.explode("met").alias("bucket")).withColumn("key", key).drop("kind")
 
     def link(batches):
         for table in whole_cells(batches):

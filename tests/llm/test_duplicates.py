@@ -113,6 +113,27 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch, shard_rows):
         i: (counts[i], roots[i], roots[i] == i) for i in counts}
 
 
+@pytest.mark.parametrize("width, bucket_rows, hashes", [(32, 8, 2), (16, 1, 3)])
+def test_near_vectors_of_large_tables_are_found(spark, width, bucket_rows, hashes):
+    """With several hashes per table, at least nine pairs in ten just above the bound are linked."""
+    rng = np.random.default_rng(5)
+    size = 1500
+    assert np.ceil(np.log(2 * size / bucket_rows) / np.log(2 * width)) == hashes
+    a = rng.normal(size=(size, width))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    aside = rng.normal(size=(size, width))
+    aside -= (aside * a).sum(axis=1, keepdims=True) * a
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    b = 0.981 * a + np.sqrt(1 - 0.981 ** 2) * aside
+    rows = [(i, x.tolist(), 1) for i, x in enumerate(np.concatenate([a, b]))]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    found = near_vectors(df, bucket_rows=bucket_rows).where("not kept").collect()
+    x = np.array([r[1] for r in rows], np.float32).astype(float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert all(x[r.vec_id] @ x[r.component_id] >= 0.98 for r in found)
+    assert len(found) >= 0.9 * size
+
+
 def test_near_vectors_of_no_rows(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0
 
