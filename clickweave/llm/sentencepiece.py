@@ -7,6 +7,8 @@ before t may stand next to it. Exactly one piece ends each prefix that way, so a
 Viterbi pass over the prefixes finds it: words of equal length advance
 together, hashes of all their substrings are looked up among the sorted keys of
 the pieces, and the maximum over allowed pieces is kept as the backpointer.
+A word is first cut wherever no piece holds the two characters that touch there.
+In a script without spaces, whose words are whole passages, that is nearly everywhere.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ SPACE = "▁"
 BATCH_CHARS = 1 << 17
 # Slots that remember whether two pieces may stand side by side.
 PAIR_SLOTS = 1 << 21
+# Slots that remember which characters touch in some piece.
+TOUCH_SLOTS = 1 << 22
 NEVER = np.iinfo(np.int64).max
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -38,6 +42,11 @@ def _spread(hashes: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
+def _touching(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The slot of two characters side by side."""
+    return (((left << np.uint64(21) | right) * _BASE) >> np.uint64(42)).astype(np.int64)
+
+
 def _codepoints(words: list[str]) -> np.ndarray:
     return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
 
@@ -47,11 +56,14 @@ class Pieces:
     """A model's pieces as arrays.
 
     keys and key_ids: spread hashes of the ordinary pieces in order, and their ids.
+    touch: by slot, whether two characters touch in an ordinary piece; pairs that
+    share a slot with such a pair count too.
     By id: hash, characters, merge order, and the two pieces it is merged from
     (-1 for a single character). text: the bytes each id stands for, with their ends.
     """
     keys: np.ndarray
     key_ids: np.ndarray
+    touch: np.ndarray
     hash: np.ndarray
     chars: np.ndarray
     order: np.ndarray
@@ -153,9 +165,13 @@ def load_pieces(model_file: str) -> Pieces:
             hashes[i] = np.uint64((int(hashes[i]) * int(_BASE) + ord(c) + 1) & 0xFFFFFFFFFFFFFFFF)
     ids = np.flatnonzero(plain)
     ids = ids[np.argsort(_spread(hashes[ids]))]
+    touch = np.zeros(TOUCH_SLOTS, bool)
+    for i in ids[chars[ids] > 1]:
+        codes = _codepoints([names[i]])
+        touch[_touching(codes[:-1], codes[1:])] = True
     content = [bytes([int(x[3:5], 16)]) if b else x.replace(SPACE, " ").encode() if p else b""
                for x, b, p in zip(names, is_byte, plain)]
-    pieces = Pieces(_spread(hashes[ids]), ids, hashes, chars, -scores.astype(np.int64), np.full(n, -1), np.full(n, -1),
+    pieces = Pieces(_spread(hashes[ids]), ids, touch, hashes, chars, -scores.astype(np.int64), np.full(n, -1), np.full(n, -1),
                     np.array([i for _, i in sorted((names[i], i) for i in np.flatnonzero(is_byte))]),
                     np.frombuffer(b"".join(content), np.uint8), np.cumsum([len(x) for x in content]), model.unk_id())
     _find_merges(pieces, [names[i] for i in range(n)], plain)
@@ -244,10 +260,20 @@ class Encoder:
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each word, and all ids. Each word has a space before it."""
         words = [SPACE + w.replace(" ", SPACE) for w in words.to_pylist()]
-        sizes = np.array([len(w) for w in words], np.int64)
+        ends = np.cumsum([len(w) for w in words], dtype=np.int64)
+        if not len(ends):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         text = _codepoints(words)
-        starts = np.cumsum(sizes) - sizes
-        counts = np.zeros(len(words), np.int64)
+        cut = np.append(True, ~self.pieces.touch[_touching(text[:-1], text[1:])])
+        cut[ends[:-1]] = True
+        starts = np.flatnonzero(cut)
+        counts, ids = self._parts(text, starts, np.diff(starts, append=len(text)))
+        first = np.searchsorted(starts, np.append(0, ends[:-1]))
+        return self._with_bytes(np.add.reduceat(counts, first), ids)
+
+    def _parts(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each part of the text, and all ids."""
+        counts = np.zeros(len(starts), np.int64)
         order, parts = [], []
         for size in np.unique(sizes):
             same = np.flatnonzero(sizes == size)
@@ -258,13 +284,11 @@ class Encoder:
                 counts[rows] = used.sum(axis=1)
                 order.append(rows)
                 parts.append(ids[used])
-        if not parts:
-            return counts, np.zeros(0, np.int64)
         order = np.concatenate(order)
         ends = np.cumsum(counts[order])
-        begin = np.zeros(len(words), np.int64)
+        begin = np.zeros(len(starts), np.int64)
         begin[order] = ends - counts[order]
-        return self._with_bytes(counts, np.concatenate(parts)[ranges(begin, counts)])
+        return counts, np.concatenate(parts)[ranges(begin, counts)]
 
     def _with_bytes(self, counts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Spells characters without a piece as bytes, or as the unknown id if the model has no bytes."""

@@ -7,15 +7,18 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from clickweave.llm.arrow import ranges
 
 # Words whose tokens a worker remembers, some 150 bytes each.
 CACHE_WORDS = 600_000
+# Bytes of the longest word remembered. In scripts without spaces a word may be a whole text.
+LONGEST_BYTES = 256
 
 
 class WordTokens:
-    """Encodes each distinct word once, as long as the cache has room.
+    """Encodes each distinct word once, as long as it is short and the cache has room.
 
     ``encode`` turns an array of words into the number of tokens of each and
     all their tokens, one after another.
@@ -31,13 +34,16 @@ class WordTokens:
         texts = words.to_numpy(zero_copy_only=False)
         at = np.fromiter(map(self.places.get, texts, repeat(-1)), np.int64, len(texts))
         new = np.flatnonzero(at < 0)
+        long = pc.binary_length(words.take(pa.array(new))).to_numpy() > LONGEST_BYTES
+        new, short = np.concatenate([new[~long], new[long]]), len(new) - int(long.sum())
         lengths, tokens = self.encode(words.take(pa.array(new)))
         all_lengths = np.concatenate([self.lengths, lengths.astype(np.int32)])
         all_tokens = np.concatenate([self.tokens, tokens.astype(np.int32)])
         at[new] = len(self.lengths) + np.arange(len(new))
-        if len(self.places) + len(new) <= self.limit:
-            self.places.update(zip(texts[new], at[new].tolist()))
-            self.lengths, self.tokens = all_lengths, all_tokens
+        if len(self.places) + short <= self.limit:
+            self.places.update(zip(texts[new[:short]], at[new[:short]].tolist()))
+            kept = len(all_tokens) - int(lengths[short:].sum())
+            self.lengths, self.tokens = all_lengths[:len(self.lengths) + short], all_tokens[:kept]
         starts = np.cumsum(all_lengths, dtype=np.int64) - all_lengths
         return starts[at], all_lengths[at].astype(np.int64), all_tokens
 

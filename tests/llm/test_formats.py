@@ -8,6 +8,7 @@ import zipfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 
@@ -15,6 +16,7 @@ from clickweave.llm import tokenfiles
 from clickweave.llm.pages import leaf_blocks, main_text, extract_text, train_field
 from clickweave.llm.sentencepiece import encode_texts
 from clickweave.llm.warc import DATA, INDEX, read_archives, write_archives, zip_directory
+from clickweave.llm.wordcache import WordTokens
 
 ODD_TEXTS = [None, "", " ", "  two  spaces ", "tab\tand\nline", "日本語 🎉 é", "a▁b", "=" * 40, "x" * 50_000,
              "word " * 50_000, "nul\x00 and �", "<s> </s> <|endoftext|>", "don't we'll", "İstanbul é"]
@@ -45,6 +47,19 @@ def test_sentencepiece_ids_equal_the_library(docs, texts):
     assert encode_texts(docs.limit(0), model).count() == 0
 
 
+def test_only_short_words_are_remembered():
+    def encode(words):
+        sizes = np.array([len(w) for w in words.to_pylist()], np.int64)
+        return sizes, np.repeat(sizes, sizes)
+
+    cache = WordTokens(encode)
+    words = ["z" * 1000, "ab", "y" * 900, "c", "def"]
+    for batch in (words, words[::-1], ["new", *words]):
+        starts, lengths, tokens = cache.distinct(pa.array(batch))
+        assert [tokens[s:s + n].tolist() for s, n in zip(starts, lengths)] == [[len(w)] * len(w) for w in batch]
+    assert set(cache.places) == {"ab", "c", "def", "new"} and len(cache.tokens) == 9
+
+
 def test_token_files_hold_the_library_ids_in_order(docs, texts):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
