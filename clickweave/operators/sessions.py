@@ -87,3 +87,22 @@ def open_credit_interest(clicks: DataFrame) -> DataFrame:
     return (met.where(F.col("_card").isNull() | (at > F.col("_card"))).groupBy("user_id")
                .agg(F.min("ts_ms").alias("since_ms"), F.max("ts_ms").alias("last_ms"), F.count("*").alias("n_add_credit"),
                     F.max(F.col("_card").isNotNull()).alias("requested_before")))
+
+
+def user_retention(clicks: DataFrame) -> DataFrame:
+    """Per first day and each later day up to the last active one: how many of the
+    users who first appeared on that first day are active then.
+
+    Days are UTC days of ts_ms. Clicks are reduced to one row per user and day
+    first, so repeated events don't matter and no user holds more rows than days.
+    """
+    day = floor_div(F.col("ts_ms"), DAY_MS).cast("long").alias("day")
+    days = clicks.select("user_id", day).distinct()
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    last = days.agg(F.max("day")).scalar()
+    active = days.select(first.alias("first"), "day").groupBy("first", "day").agg(F.count("*").alias("n_active"))
+    cohorts = (active.where(F.col("first") == F.col("day")).select("first", F.col("n_active").alias("n_users"))
+                     .select("first", "n_users", F.explode(F.sequence("first", last)).alias("day")))
+    return cohorts.join(active, ["first", "day"], "left").select(
+        (F.col("first") * DAY_MS).alias("first_day_ms"), (F.col("day") - F.col("first")).cast("int").alias("days_later"),
+        "n_users", F.coalesce("n_active", F.lit(0)).cast("long").alias("n_active"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickweave.model import ADD_CREDIT, BUTTON_VIEW, CLICK_COLUMNS, DEFAULT_TOPIC
 from clickweave.operators import alerts, counters, quality, selection, sessions
+from clickweave.operators.lateness import watermark_risks, with_behind
 from clickweave.operators.ordering import out_of_order_events as find_out_of_order
 from clickweave.plans.inputs import decoded_topic, topic_records
 from clickweave.session import cut_lineage, new_work_path, read_table, spread_to_cluster
@@ -21,6 +22,8 @@ from clickweave.sources import topic as topic_source
 
 QUARANTINE_COLUMNS = ["seq", "partition", "offset", "error", "raw"]
 OUTCOME = "outcome"
+# Watermark delays to choose between: from a millisecond to a day.
+WATERMARK_DELAYS_MS = (1, 1000, 60_000, 3_600_000, 86_400_000)
 
 
 def read_clicks(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -158,3 +161,17 @@ def click_topic_daily_quality(spark: SparkSession, data_dir: str, topic: str = D
 def open_credit_interest_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Users who clicked AddCredit after their last RequestCard click, for follow-up."""
     return sessions.open_credit_interest(cut_lineage(dedupe_click_events(spark, data_dir, topic), "interest-clicks"))
+
+
+def user_retention_by_day(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """How many of the users who first appear on a day come back on each later day."""
+    clicks = topic_source.valid_clicks(decoded_topic(spark, data_dir, topic))
+    return sessions.user_retention(cut_lineage(clicks.select("user_id", "ts_ms"), "active-users"))
+
+
+def watermark_delay_report(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                           delays_ms: tuple[int, ...] = WATERMARK_DELAYS_MS) -> DataFrame:
+    """For several watermark delays, the late events and the alerts they put at risk."""
+    valid = decoded_topic(spark, data_dir, topic).where(F.col("error").isNull())
+    clicks = cut_lineage(valid.select(*CLICK_COLUMNS, "partition", "offset"), "delay-clicks")
+    return watermark_risks(cut_lineage(with_behind(clicks), "delay-behind"), list(delays_ms))
