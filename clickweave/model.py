@@ -17,6 +17,8 @@ ELEMENTS = (ADD_CREDIT, REQUEST_CARD)
 
 # Topic the producer writes click events to.
 DEFAULT_TOPIC = "ClickStream"
+# Topic for other consumers: valid events only, damaged ones repaired.
+CLEAN_TOPIC = "ClickStreamClean"
 
 # seq = offset * SEQ_PARTITION_BOUND + partition keeps each partition's order;
 # the bound is a fixed upper limit on the partition count.

@@ -1,4 +1,4 @@
-"""DuckDB statements that state what a batch job returns, for testing.
+"""DuckDB statements that state what a job returns, for testing.
 
 Each statement reads the tables as views named after them (click_events,
 click_topic, series_points, dash_requests) and returns the job's rows in

@@ -13,7 +13,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.model import CLICK_COLUMNS, DEFAULT_TOPIC
+from clickweave.model import CLEAN_TOPIC, CLICK_COLUMNS, DEFAULT_TOPIC
 from clickweave.operators.alerts import ALERT_COLUMNS
 from clickweave.operators.selection import button_clicks, filter_element
 from clickweave.plans.inputs import series_points
@@ -150,6 +150,17 @@ def stream_ingest_click_topic(spark: SparkSession, data_dir: str, work: str | No
     return stream_ingest.clean_rows(spark.read.parquet(sub(work, "landed"))).select(*CLICK_COLUMNS)
 
 
+def repair_click_topic_job(spark: SparkSession, data_dir: str, work: str | None = None, pattern: str = TOPIC_FILE,
+                           topic: str = DEFAULT_TOPIC, clean_topic: str = CLEAN_TOPIC, max_files: int | None = None,
+                           kafka_options: dict | None = None) -> DataFrame:
+    """Good events of the topic stream, damaged ones repaired where possible, written to a
+    clean topic for other consumers; returns what was written and which of it was repaired."""
+    work = work or new_work_path(spark, "repair-click-topic")
+    records = topic_stream(spark, data_dir, pattern, max_files_per_trigger=max_files)
+    run_to_end(stream_ingest.start_repair_job(records, work, clean_topic, topic, kafka_options))
+    return read_batches(spark, sub(work, "landed", f"outcome={stream_ingest.CLEAN}"), CLICKS + ", repaired boolean")
+
+
 def stream_sql_button_job(spark: SparkSession, data_dir: str, work: str | None = None,
                           pattern: str = TOPIC_FILE, topic: str = DEFAULT_TOPIC, max_files: int | None = None) -> DataFrame:
     """AddCredit clicks of the topic stream by expression and by SQL: two sinks fed by one reading of the topic."""

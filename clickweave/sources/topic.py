@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from clickweave.functions.checks import is_uuid_text
+from clickweave.functions.checks import is_uuid_text, valid_elem, valid_kind
 from clickweave.functions.text import is_one_object, wrapped_json
+from clickweave.functions.timefmt import event_time
 from clickweave.session import spread_to_cluster
-from clickweave.model import BUTTON, DEFAULT_TOPIC, ELEMENTS, KINDS, SEQ_PARTITION_BOUND
+from clickweave.model import BUTTON, DEFAULT_TOPIC, SEQ_PARTITION_BOUND
 
 # What decoding can find wrong, in the order of the checks.
 ERRORS = ("null_value", "bad_json", "bad_user_id", "bad_kind", "bad_elem", "bad_ts")
@@ -45,15 +46,12 @@ def _json_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
-def decode_payloads(records: DataFrame, keep: list[str]) -> DataFrame:
-    """Typed click fields and the first failed check of each record's payload.
-
-    Returns ``keep`` plus user_id, kind, elem, ts_ms and error. Error codes,
-    first failed check wins: null_value, bad_json, bad_user_id, bad_kind,
-    bad_elem, bad_ts. Case matters for kind and elem, not for user_id.
+def parse_payloads(records: DataFrame, keep: list[str]) -> DataFrame:
+    """The fields of each record's payload as they stand, unchecked.
 
-    The payload is parsed once into a VARIANT column; the checks then read
-    fields and JSON types from it.
+    Returns ``keep`` plus _null and _obj (whether value is NULL, and whether it is
+    UTF-8 text of one JSON object), _user, _kind, _elem, _ts, _ts_text and _ts_type,
+    the JSON type of ts_ms. The payload is parsed once into a VARIANT column.
     """
     text = F.col("value").cast("string")
     parsed = records.select(*keep, F.col("value").isNull().alias("_null"),
@@ -64,32 +62,51 @@ def decode_payloads(records: DataFrame, keep: list[str]) -> DataFrame:
                             # it instead of being pushed down with the parse inlined.
                             F.explode(F.array(wrapped_json(text))).alias("_v"))
     v = F.col("_v")
-    # Non-string JSON values never read as a valid user id, kind or element
-    # (numbers, objects and arrays come out as their JSON text), so only the
-    # time needs its JSON type checked: a quoted or fractional number fails.
-    typed = parsed.select(
-        *keep, "_null", "_utf8", is_one_object(F.col("_text"), v).alias("_obj"),
+    return parsed.select(
+        *keep, "_null", (F.col("_utf8") & is_one_object(F.col("_text"), v)).alias("_obj"),
         F.try_variant_get(v, "$[0].user_id", "string").alias("_user"),
         F.try_variant_get(v, "$[0].kind", "string").alias("_kind"),
         F.try_variant_get(v, "$[0].elem", "string").alias("_elem"),
-        _json_type(v, "$[0].ts_ms").alias("_ts_t"), F.try_variant_get(v, "$[0].ts_ms", "bigint").alias("_ts"))
-    kind = F.col("_kind")
-    kind_ok = F.coalesce(kind.isin(*KINDS), F.lit(False))
-    elem_ok = (kind != BUTTON) | F.coalesce(F.col("_elem").isin(*ELEMENTS), F.lit(False))
-    user_ok = is_uuid_text(F.col("_user"))
-    error = (F.when(F.col("_null"), F.lit("null_value"))
-              .when(~F.col("_utf8") | ~F.col("_obj"), F.lit("bad_json"))
-              .when(~user_ok, F.lit("bad_user_id"))
-              .when(~kind_ok, F.lit("bad_kind"))
-              .when(~elem_ok, F.lit("bad_elem"))
-              .when(~F.coalesce(F.col("_ts_t") == "BIGINT", F.lit(False)), F.lit("bad_ts")))
-    checked = typed.select(*keep, "_user", "_kind", "_elem", "_ts", error.alias("error"))
-    ok = F.col("error").isNull()
+        F.try_variant_get(v, "$[0].ts_ms", "bigint").alias("_ts"),
+        F.try_variant_get(v, "$[0].ts_ms", "string").alias("_ts_text"),
+        _json_type(v, "$[0].ts_ms").alias("_ts_type"))
+
+
+def first_error(user: Column, kind: Column, elem: Column, has_time: Column) -> Column:
+    """The first failed check of a parsed payload with these fields; NULL if none.
+
+    Non-string JSON values never read as a valid user id, kind or element (numbers,
+    objects and arrays come out as their JSON text), so only the time needs its JSON
+    type checked: a quoted or fractional number fails.
+    """
+    return (F.when(F.col("_null"), F.lit("null_value"))
+             .when(~F.col("_obj"), F.lit("bad_json"))
+             .when(~is_uuid_text(user), F.lit("bad_user_id"))
+             .when(~valid_kind(kind), F.lit("bad_kind"))
+             .when(~valid_elem(kind, elem), F.lit("bad_elem"))
+             .when(~F.coalesce(has_time, F.lit(False)), F.lit("bad_ts")))
+
+
+def checked_fields(checked: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, the click fields in canonical form (NULL where there is an error) and error."""
+    ok, kind = F.col("error").isNull(), F.col("_kind")
     return checked.select(*keep, F.when(ok, F.lower("_user")).alias("user_id"), F.when(ok, kind).alias("kind"),
                           F.when(ok & (kind == BUTTON), F.col("_elem")).alias("elem"),
                           F.when(ok, F.col("_ts")).alias("ts_ms"), "error")
 
 
+def decode_payloads(records: DataFrame, keep: list[str]) -> DataFrame:
+    """Typed click fields and the first failed check of each record's payload.
+
+    Returns ``keep`` plus user_id, kind, elem, ts_ms and error. Error codes,
+    first failed check wins: null_value, bad_json, bad_user_id, bad_kind,
+    bad_elem, bad_ts. Case matters for kind and elem, not for user_id.
+    """
+    fields = parse_payloads(records, keep)
+    error = first_error(F.col("_user"), F.col("_kind"), F.col("_elem"), F.col("_ts_type") == "BIGINT")
+    return checked_fields(fields.select(*keep, "_user", "_kind", "_elem", "_ts", error.alias("error")), keep)
+
+
 def decode_clicks(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per record: seq, any ``keep`` columns, then the typed click
     fields (NULL when invalid) and the error code."""
@@ -140,7 +157,7 @@ def encode_clicks(clicks: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
         F.lit(None).cast("binary").alias("key"),
         payload.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        F.timestamp_millis("ts_ms").alias("timestamp"))
+        event_time(F.col("ts_ms")).alias("timestamp"))
 
 
 def write_records(records: DataFrame, path: str | None = None, kafka_options: dict | None = None,

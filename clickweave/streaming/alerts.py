@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from clickweave.functions.ordering import floor_div
 from clickweave.functions.text import credit_intent_message, short_session_message
+from clickweave.functions.timefmt import event_time
 from clickweave.model import ADD_CREDIT, BUTTON, LOGIN, LOGOUT, REQUEST_CARD, SHORT_SESSION_MS
 from clickweave.operators.alerts import ALERT_COLUMNS
 
@@ -33,7 +34,7 @@ def timed_clicks(clicks: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Valid clicks with event_time and a watermark; repeats are dropped per
     join side (see _side). Spark drops events at the watermark itself, so it
     trails by one millisecond more than the delay, the unit of event times."""
-    return (clicks.withColumn("event_time", F.timestamp_millis("ts_ms"))
+    return (clicks.withColumn("event_time", event_time(F.col("ts_ms")))
                   .withWatermark("event_time", f"{delay} 1 millisecond"))
 
 

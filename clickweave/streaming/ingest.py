@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, functions as F
 
 from clickweave.model import ADD_CREDIT, BUTTON_VIEW, CLICK_COLUMNS, DEFAULT_TOPIC
 from clickweave.operators import selection
 from clickweave.operators.ordering import out_of_order_events
 from clickweave.sources.clicks import canonical_clicks
-from clickweave.sources.topic import decode_payloads, select_topic
+from clickweave.sources.repair import repair_payloads
+from clickweave.sources.topic import decode_payloads, encode_clicks, select_topic
 from clickweave.streaming.batches import Sink, shared_batch, snapshot_before, start_shared, sub, write_batch, write_snapshot
+from clickweave.streaming.sinks import write_topic_batch
 
 CLEAN, QUARANTINE = "clean", "quarantine"
 
 
-def decode_stream(records: DataFrame) -> DataFrame:
+def decode_stream(records: DataFrame, decode: Callable[[DataFrame, list[str]], DataFrame] = decode_payloads) -> DataFrame:
     """Decoded records with partition, offset and the payload of failed ones."""
-    decoded = decode_payloads(records, ["seq", "partition", "offset", "value"])
+    decoded = decode(records, ["seq", "partition", "offset", "value"])
     return (decoded.withColumn("raw", F.when(F.col("error").isNotNull(), F.make_valid_utf8("value")))
                    .drop("value"))
 
@@ -30,7 +34,8 @@ def clean_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("outcome") == CLEAN)
 
 
-def start_topic_job(records: DataFrame, work: str, sinks: dict[str, Sink], topic: str = DEFAULT_TOPIC):
+def start_topic_job(records: DataFrame, work: str, sinks: dict[str, Sink], topic: str = DEFAULT_TOPIC,
+                    decode: Callable[[DataFrame, list[str]], DataFrame] = decode_payloads):
     """A writeStream that lands the topic below ``work`` and feeds every sink from there.
 
     Each record is decoded once, however many sinks there are, and lands as a clean
@@ -38,11 +43,30 @@ def start_topic_job(records: DataFrame, work: str, sinks: dict[str, Sink], topic
     landed rows of a batch (see clean_rows).
     """
     def read(batch: DataFrame) -> DataFrame:
-        return decode_stream(select_topic(batch, topic)).withColumn(
+        return decode_stream(select_topic(batch, topic), decode).withColumn(
             "outcome", F.when(F.col("error").isNull(), CLEAN).otherwise(QUARANTINE))
     return start_shared(records, work, shared_batch(work, read, sinks, partition_by=["outcome"]))
 
 
+def start_repair_job(records: DataFrame, work: str, clean_topic: str, topic: str = DEFAULT_TOPIC,
+                     kafka_options: dict | None = None):
+    """A writeStream that sends every good event of ``topic``, repaired where need be,
+    to ``clean_topic``: to Kafka if ``kafka_options`` are given, else to the folder
+    "records" below ``work``.
+
+    What was sent and what is beyond repair also lands below ``work``, as for any
+    topic job. Files hold each event once. Kafka takes a batch that failed half-way a
+    second time, so its consumers may see an event again.
+    """
+    def send(rows: DataFrame, batch_id: int) -> None:
+        encoded = encode_clicks(clean_rows(rows), clean_topic)
+        if kafka_options:
+            write_topic_batch(encoded, kafka_options)
+        else:
+            write_batch(encoded, sub(work, "records"), batch_id)
+    return start_topic_job(records, work, {"records": send}, topic, repair_payloads)
+
+
 def start_click_job(rows: DataFrame, work: str, sinks: dict[str, Sink]):
     """The same for click files; sinks get the valid clicks, each seq once."""
     return start_shared(rows, work, shared_batch(
