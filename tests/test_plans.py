@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from clickweave.model import CLICK_SCHEMA
 from clickweave.operators import patterns
 from clickweave.plans import click_queries, dashboard_queries, series_queries, topic_queries
@@ -41,3 +43,11 @@ def test_history_lookup_prunes_partitions(spark, small_dir, tmp_path):
     history = spark.read.parquet(os.path.join(out, "series_history")).where("key = 'login'")
     text = plan(history)
     assert "PartitionFilters: [isnotnull(key" in text and "(key" in text and "= login" in text
+
+
+@pytest.mark.parametrize("name", ["series_in_range", "query_series_with_options", "query_series", "downsample_series", "limit_series_points"])
+def test_answered_points_are_not_shuffled(spark, small_dir, name):
+    text = plan(getattr(dashboard_queries, name)(spark, small_dir))
+    assert "inline(" in text
+    above = text[:text.index("inline(")]
+    assert not any(step in above for step in ("Exchange", "Sort", "Window", "Join"))
