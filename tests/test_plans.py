@@ -51,3 +51,7 @@ def test_answered_points_are_not_shuffled(spark, small_dir, name):
     assert "inline(" in text
     above = text[:text.index("inline(")]
     assert not any(step in above for step in ("Exchange", "Sort", "Window", "Join"))
+
+
+def test_alert_text_is_not_formatted_per_pair(spark, small_dir):
+    assert "format_string" not in plan(click_queries.credit_intent_alerts_global(spark, small_dir))
