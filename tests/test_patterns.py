@@ -137,6 +137,15 @@ def test_pair_join_bounds_the_pairs_of_a_task(spark, keys):
     assert cells.count() == 24 and cells.agg(F.max("count")).first()[0] < 3 * 50 * 50
 
 
+def test_copies_of_a_pair_join_are_not_broadcast(spark):
+    """Small inputs of a join with much output stay on the tasks that they were dealt to."""
+    a = spark.range(300).select(F.lit("u").alias("k"), F.col("id").alias("x"))
+    b = spark.range(200).select(F.lit("u").alias("k"), F.col("id").alias("y"))
+    joined = pair_join(a, b, ["k"], F.lit(True), "x", "y", side_rows=50, partitions=4)
+    assert joined._jdf.queryExecution().sparkPlan().toString().startswith("ShuffledHashJoin")
+    assert joined.count() == 60_000
+
+
 def test_block_width_follows_the_fullest_second(spark):
     """A burst after one early event is cut by its own density."""
     burst = spark.range(10_000).select(F.lit("u").alias("user_id"), (F.col("id") + 10 ** 12).alias("ts_ms"))

@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickweave.model import SERIES_SCHEMA
@@ -189,3 +190,17 @@ def test_only_the_latest_blocks_are_ranked(spark):
     ranked = dashboard.latest_ranked(points, limits, block_ms=10_000)
     assert ranked.count() == 1200 and ranked.where("key = 'a' and rank <= 20").count() == 20
     assert sorted((r.ts_ms, r.value, r["rank"]) for r in ranked.where("rank <= 3").collect()) == [(298000, 2, 3), (299000, 1, 2), (299000, 2, 1)]
+
+
+@pytest.fixture(scope="module")
+def busy_series(spark):
+    """Many requests for all points of one series."""
+    points = spark.range(8000).select(F.lit("a").alias("key"), (F.col("id") * 1000).alias("ts_ms"), F.col("id").alias("value"))
+    body = {"range": {"from": "1970-01-01T00:00:00Z"}, "interval": "0s", "targets": [{"target": "a"}], "maxDataPoints": 0}
+    return decode_requests(requests(spark, [body] * 1000)), points
+
+
+@pytest.mark.parametrize("query", [dashboard.query_series, dashboard.downsample_series])
+def test_a_busy_series_is_answered_by_several_tasks(busy_series, query):
+    tasks = [r["count"] for r in query(*busy_series).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 8_000_000 and max(tasks) < 6_000_000
