@@ -200,7 +200,16 @@ def busy_series(spark):
     return decode_requests(requests(spark, [body] * 1000)), points
 
 
-@pytest.mark.parametrize("query", [dashboard.query_series, dashboard.downsample_series])
+@pytest.mark.parametrize("query", [dashboard.query_series, dashboard.downsample_series, dashboard.limit_series_points])
 def test_a_busy_series_is_answered_by_several_tasks(busy_series, query):
     tasks = [r["count"] for r in query(*busy_series).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 8_000_000 and max(tasks) < 6_000_000
+
+
+def test_limits_at_the_borders_of_rank_classes(spark):
+    points = spark.createDataFrame([("a", t, t) for t in range(20)], SERIES_SCHEMA)
+    limits = [1, 2, 3, 4, 7, 8, 9, 20, 21, 0, -1]
+    kept = dashboard.limit_series_points(decode_requests(requests(spark, [
+        dict(SAMPLE, targets=[{"target": "a"}, {"target": "none"}], maxDataPoints=n) for n in limits])), points)
+    found = {r.request_id: (r.n, r.first) for r in kept.groupBy("request_id").agg(F.count("*").alias("n"), F.min("ts_ms").alias("first")).collect()}
+    assert found == {i: (n, 20 - n) for i, n in enumerate(n if 0 < n < 20 else 20 for n in limits)}
