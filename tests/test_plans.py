@@ -53,5 +53,12 @@ def test_answered_points_are_not_shuffled(spark, small_dir, name):
     assert not any(step in above for step in ("Exchange", "Sort", "Window", "Join"))
 
 
+@pytest.mark.parametrize("name", ["state_server_query_job", "dashboard_from_clicks"])
+def test_responses_are_not_shuffled(spark, small_dir, name):
+    text = plan(getattr(dashboard_queries, name)(spark, small_dir))
+    above = text[:text.index("Join")]
+    assert not any(step in above for step in ("Exchange", "Sort", "Aggregate"))
+
+
 def test_alert_text_is_not_formatted_per_pair(spark, small_dir):
     assert "format_string" not in plan(click_queries.credit_intent_alerts_global(spark, small_dir))
