@@ -76,7 +76,7 @@ def block_width(events: DataFrame, keys: list[str], ts: str, block_ms: int = BLO
     return joined.withColumn("_width", F.coalesce("_busy_width", F.lit(block_ms).cast("long"))).drop("_busy_width")
 
 
-def _step_filter(step: Step) -> Column:
+def step_filter(step: Step) -> Column:
     kind, elem = step
     cond = F.col("kind") == F.lit(kind)
     if elem is not None:
@@ -85,7 +85,7 @@ def _step_filter(step: Step) -> Column:
 
 
 def _side(clicks: DataFrame, step: Step, prefix: str, partition_by: list[str]) -> DataFrame:
-    return clicks.where(_step_filter(step)).select(
+    return clicks.where(step_filter(step)).select(
         *[F.col(k).alias(f"_p{i}") for i, k in enumerate(partition_by)],
         *[F.col(c).alias(f"{prefix}_{c}") for c in CLICK_COLUMNS])
 
@@ -218,8 +218,8 @@ def count_followed_pairs(clicks: DataFrame, first: Step, second: Step,
     """
     partition_by = list(partition_by)
     pk = [F.col(k) for k in partition_by]
-    a = clicks.where(_step_filter(first)).select(*pk, "ts_ms", "seq", F.lit(1).alias("_a"), F.lit(0).alias("_sign"))
-    b = clicks.where(_step_filter(second))
+    a = clicks.where(step_filter(first)).select(*pk, "ts_ms", "seq", F.lit(1).alias("_a"), F.lit(0).alias("_sign"))
+    b = clicks.where(step_filter(second))
     probes = b.select(*pk, "ts_ms", "seq", F.lit(0).alias("_a"), F.lit(1).alias("_sign"))
     if within_ms is not None:
         probes = probes.unionByName(b.select(*pk, (F.col("ts_ms") - F.lit(within_ms)).alias("ts_ms"),

@@ -25,7 +25,6 @@ from clickweave.streaming import counters as stream_counters
 from clickweave.streaming import dashboard as stream_dashboard
 from clickweave.streaming import ingest as stream_ingest
 from clickweave.streaming.batches import read_batches, run_to_end, sub, write_batch
-from clickweave.streaming.live import alert_writers
 from clickweave.streaming.sources import click_file_stream, request_file_stream, topic_stream
 
 CLICKS_FILE = "click_events.parquet"
@@ -111,35 +110,32 @@ def upsert_kind_totals(spark: SparkSession, data_dir: str, work: str | None = No
     return totals
 
 
-def _alerts(spark, data_dir, work, pattern, max_files, delay, rule) -> DataFrame:
-    # Repeats are kept here and dropped per join side, with state that the watermark evicts.
-    clicks = canonical_clicks(click_file_stream(spark, data_dir, pattern, max_files))
-    run_to_end(stream_alerts.alert_sink(rule(stream_alerts.timed_clicks(clicks, delay)), sub(work, "out"), sub(work, "checkpoint")))
-    return spark.read.parquet(sub(work, "out")).select(*ALERT_COLUMNS)
-
-
 def stream_short_session_alerts(spark: SparkSession, data_dir: str, work: str | None = None, pattern: str = CLICKS_FILE,
                                 max_files: int | None = None, delay: str = stream_alerts.DEFAULT_DELAY) -> DataFrame:
     """Short sessions of a click-file stream; waiting logins expire behind the watermark."""
-    return _alerts(spark, data_dir, work or new_work_path(spark, "stream-short-sessions"), pattern, max_files, delay,
-                   stream_alerts.short_session_stream)
+    work = work or new_work_path(spark, "stream-short-sessions")
+    # Repeats are kept here and dropped per join side, with state that the watermark evicts.
+    clicks = stream_alerts.timed_clicks(canonical_clicks(click_file_stream(spark, data_dir, pattern, max_files)), delay)
+    run_to_end(stream_alerts.alert_sink(stream_alerts.short_session_stream(clicks), sub(work, "out"), sub(work, "checkpoint")))
+    return spark.read.parquet(sub(work, "out")).select(*ALERT_COLUMNS)
 
 
 def stream_credit_intent_alerts(spark: SparkSession, data_dir: str, work: str | None = None, pattern: str = CLICKS_FILE,
                                 max_files: int | None = None, delay: str = stream_alerts.DEFAULT_DELAY) -> DataFrame:
     """Credit intents of a click-file stream; waiting AddCredit clicks never expire."""
-    return _alerts(spark, data_dir, work or new_work_path(spark, "stream-credit-intents"), pattern, max_files, delay,
-                   stream_alerts.credit_intent_stream)
+    work = work or new_work_path(spark, "stream-credit-intents")
+    name = "credit_intent"
+    _run_clicks(spark, data_dir, pattern, max_files, work, {name: stream_alerts.alert_sinks(work, delay)[name]})
+    return stream_alerts.read_alerts(spark, work).select(*ALERT_COLUMNS)
 
 
 def stream_cep_alert_job(spark: SparkSession, data_dir: str, work: str | None = None,
                          pattern: str = TOPIC_FILE, topic: str = DEFAULT_TOPIC, max_files: int | None = None,
                          delay: str = stream_alerts.DEFAULT_DELAY) -> DataFrame:
-    """Both alert rules on the topic stream, one sink and checkpoint each."""
+    """Both alert rules on the topic stream: two sinks fed by one reading of the topic."""
     work = work or new_work_path(spark, "stream-cep-alert-job")
-    for writer in alert_writers(lambda: topic_stream(spark, data_dir, pattern, max_files_per_trigger=max_files), work, topic, delay).values():
-        run_to_end(writer)
-    return spark.read.parquet(sub(work, "alerts")).select("alert", *ALERT_COLUMNS)
+    _run_topic(spark, data_dir, pattern, max_files, work, topic, stream_alerts.alert_sinks(work, delay))
+    return stream_alerts.read_alerts(spark, work)
 
 
 def stream_ingest_click_topic(spark: SparkSession, data_dir: str, work: str | None = None,

@@ -8,23 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, functions as F
 
 from clickweave.model import DEFAULT_TOPIC
-from clickweave.sources.topic import select_topic
-from clickweave.streaming.alerts import DEFAULT_DELAY, alert_sink, credit_intent_stream, short_session_stream, timed_clicks
-from clickweave.streaming.batches import sub
+from clickweave.streaming.alerts import DEFAULT_DELAY, alert_sinks
 from clickweave.streaming.counters import counter_sink
-from clickweave.streaming.ingest import button_sinks, start_topic_job, valid_stream_clicks
-
-ALERT_RULES = {"short_session": short_session_stream, "credit_intent": credit_intent_stream}
-
-
-def alert_writers(records: Callable[[], DataFrame], work: str, topic: str = DEFAULT_TOPIC, delay: str = DEFAULT_DELAY) -> dict:
-    """A writeStream per alert rule, each with its own output and checkpoint.
-
-    Each rule joins the stream with itself behind a watermark, so it reads it for itself.
-    """
-    return {name: alert_sink(rule(timed_clicks(valid_stream_clicks(select_topic(records(), topic)), delay)),
-                             sub(work, "alerts", f"alert={name}"), sub(work, "checkpoints", name))
-            for name, rule in ALERT_RULES.items()}
+from clickweave.streaming.ingest import button_sinks, start_topic_job
 
 
 class LiveJobs:
@@ -32,8 +18,7 @@ class LiveJobs:
 
     ``records`` gives the topic as a stream (see streaming.sources.topic_stream: files
     or a Kafka subscription); ``trigger`` holds the arguments of DataStreamWriter.trigger.
-    The button and counter jobs share one query, which decodes each record once; every
-    alert rule has its own. All outputs and checkpoints lie below ``work``: jobs started
+    The jobs share one query, which decodes each record once. All outputs and checkpoints lie below ``work``: jobs started
     there again go on where the last ones stopped.
     """
 
@@ -44,9 +29,8 @@ class LiveJobs:
         self.queries: dict = {}
 
     def start(self) -> LiveJobs:
-        sinks = button_sinks(self.work) | {"series": counter_sink(self.work)}
+        sinks = button_sinks(self.work) | {"series": counter_sink(self.work)} | alert_sinks(self.work, self.delay)
         writers = {"clicks": start_topic_job(self.records(), self.work, sinks, self.topic)}
-        writers |= alert_writers(self.records, self.work, self.topic, self.delay)
         self.queries = {name: writer.queryName(name).trigger(**self.trigger).start() for name, writer in writers.items()}
         return self
 

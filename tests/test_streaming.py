@@ -264,6 +264,27 @@ def test_a_failure_between_two_sinks_neither_loses_nor_repeats_rows(spark, folde
         assert rows_of(spark.read.parquet(os.path.join(work, name)), ["offset", "ts_ms"]) == [(0, 100), (1, 300), (2, 200)]
 
 
+def test_alerts_across_batches_keep_only_what_can_still_match(spark, folders):
+    src, work = folders
+    rng, kinds = random.Random(7), [("login", "null"), ("logout", "null"), ("button", '"AddCredit"'), ("button", '"RequestCard"')]
+    ts = 0
+    for file in range(4):  # made-up clicks in order of time, some at equal times
+        rows = []
+        for offset in range(file * 60, file * 60 + 60):
+            ts += rng.choice([0, 1, 900])
+            payload = '{"user_id":"%s","kind":"%s","elem":%s,"ts_ms":%d}' % (rng.choice(sorted(USERS.values())), *rng.choice(kinds), ts)
+            rows.append((None, payload.encode(), "ClickStream", 0, offset, None, 0))
+        write_topic(src, str(file), rows)
+    got = sq.stream_cep_alert_job(spark, src, work, pattern="click_topic-*.parquet", max_files=1)
+    write_topic(str(src), "all", [tuple(r) for r in spark.read.parquet(src).select(TOPIC_SCHEMA.fieldNames()).collect()])
+    os.rename(os.path.join(src, "click_topic-all.parquet"), os.path.join(src, "click_topic.parquet"))
+    columns = ["alert", "user_id", "first_seq", "second_seq", "gap_ms", "message"]
+    assert rows_of(got, columns) == rows_of(topic_queries.cep_alert_job(spark, src), columns)
+    clicks = spark.read.parquet(os.path.join(work, "landed", "outcome=clean"))
+    waiting = spark.read.parquet(os.path.join(work, "checkpoint", "waiting", "short_session", "firsts", "batch=3"))
+    assert rows_of(waiting, ["seq"]) == rows_of(clicks.where((clicks.kind == "login") & (clicks.ts_ms >= ts - 1 - 5000)), ["seq"])
+
+
 def test_live_jobs_wait_stop_and_resume(spark, folders):
     src, work = folders
 
@@ -281,6 +302,7 @@ def test_live_jobs_wait_stop_and_resume(spark, folders):
     write_topic(src, "0", [click(0, "login", "null", 100), click(1, "button", '"AddCredit"', 200)])
     running = jobs().start()
     running.catch_up()
+    assert len(running.queries) == 1  # all jobs share one reading of the topic
     assert state() == [("button", 1), ("login", 1)]
     write_topic(src, "1", [click(1, "button", '"AddCredit"', 200), click(2, "logout", "null", 300)])
     running.catch_up()
