@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clickweave.model import CLICK_SCHEMA, TOPIC_SCHEMA
 from clickweave.operators import alerts, counters
@@ -174,6 +175,27 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
         assert found and found == sorted(map(str, batch(spark, small_dir).select(columns).collect()))
 
 
+def test_responses_share_the_text_of_a_series(spark, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    point = "array(named_struct('key', 'a', 'ts_ms', id, 'value', id), named_struct('key', 'b', 'ts_ms', id, 'value', id))"
+    spark.range(2000).selectExpr(f"inline({point})").write.parquet(os.path.join(source, "series_points.parquet"))
+    body = '{"range":{"from":"1970-01-01T00:00:00Z"},"interval":"0s","maxDataPoints":0,"targets":[%s]}'
+    bodies = [body % ",".join('{"target":"%s"}' % t for t in targets) for targets in ("aba", "b", "x", "")] + ["no request"]
+    for part in range(3):
+        rows = [(part * 1000 + i, bodies[i % 5]) for i in range(200)]
+        requests = spark.createDataFrame(rows, "request_id long, body string").withColumn("received_at", F.current_timestamp())
+        requests.coalesce(1).write.parquet(os.path.join(source, f"dash_requests-{part}.parquet"))
+        found = sq.stream_query_series(spark, source, work, pattern="dash_requests-*.parquet")
+    texts = {t: ",".join(f"[{i},{i}]" for i in range(2000)) for t in "ab"} | {"x": ""}
+    whole = ["[" + ",".join('{"target":"%s","datapoints":[%s]}' % (t, texts[t]) for t in targets) + "]" for targets in ("aba", "b", "x", "")]
+    expected = [(part * 1000 + i, (whole + [None])[i % 5], "bad_json" if i % 5 == 4 else None) for part in range(3) for i in range(200)]
+    assert rows_of(found, ["request_id", "response", "error"]) == expected
+    stored = spark.read.parquet(os.path.join(work, "responses", "texts"))
+    assert stored.count() == 2
+    kept = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(os.path.join(work, "responses")) for f in files)
+    assert kept < sum(len(r or "") for _, r, _ in expected) / 50
+
+
 def test_event_at_the_allowed_delay_is_on_time(spark, folders):
     src, work = folders
     user = USERS["u1"]
