@@ -7,6 +7,7 @@ import pytest
 from clickweave.model import CLICK_SCHEMA
 from clickweave.operators import patterns
 from clickweave.plans import click_queries, dashboard_queries, series_queries, topic_queries
+from clickweave.session import shared_dir
 from fixtures import GOLDEN
 
 
@@ -60,5 +61,12 @@ def test_responses_are_not_shuffled(spark, small_dir, name):
     assert not any(step in above for step in ("Exchange", "Sort", "Aggregate"))
 
 
+def test_dashboard_from_clicks_stores_no_clicks(spark, small_dir):
+    folder = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    dashboard_queries.dashboard_from_clicks(spark, small_dir)
+    assert {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before} == {"requests", "series-text"}
+
+
 def test_alert_text_is_not_formatted_per_pair(spark, small_dir):
     assert "format_string" not in plan(click_queries.credit_intent_alerts_global(spark, small_dir))
