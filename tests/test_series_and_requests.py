@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickweave.model import SERIES_SCHEMA
 from clickweave.operators import counters, dashboard, series
+from clickweave.operators.skew import pair_join
 from clickweave.plans import series_queries
 from clickweave.sources.requests import decode_requests
 from fixtures import clicks
@@ -206,6 +207,21 @@ def test_a_busy_series_is_answered_by_several_tasks(busy_series, query):
     assert sum(tasks) == 8_000_000 and max(tasks) < 6_000_000
 
 
+def test_copies_of_a_busy_series_stay_few(busy_series, monkeypatch):
+    sides = []
+
+    def noted(*args, **options):
+        sides.append(args[6])
+        return pair_join(*args, **options)
+
+    monkeypatch.setattr(dashboard, "SIDE_POINTS", 16)
+    monkeypatch.setattr(dashboard, "pair_join", noted)
+    found = dashboard.query_series(*busy_series).agg(F.count("*"), F.sum("value"), F.sum("request_id")).first()
+    assert tuple(found) == (8_000_000, 1000 * sum(range(8000)), 8000 * sum(range(1000)))
+    # Each point is copied to every part of the requests and each request to every part of the points.
+    assert 2 * 8_000_000 / sides[0] < 200_000
+
+
 def test_limits_at_the_borders_of_rank_classes(spark):
     points = spark.createDataFrame([("a", t, t) for t in range(20)], SERIES_SCHEMA)
     limits = [1, 2, 3, 4, 7, 8, 9, 20, 21, 0, -1]
